@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from collections import Counter
@@ -21,16 +22,18 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
         return round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
     if hasattr(v, "asDict"):
         return tuple((k, _norm(x)) for k, x in v.asDict().items())
+    if isinstance(v, dict):
+        return tuple((k, _norm(x)) for k, x in v.items())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
