@@ -45,7 +45,8 @@ def csv_fields(line: Column | str, empty_as_null: bool = False) -> Column:
     """
     c = F.col(line) if isinstance(line, str) else line
     raw = F.regexp_extract_all(c, F.lit(CSV_FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: _unquote(f, empty_as_null))
+    fields = F.transform(raw, lambda f: _unquote(f, empty_as_null))
+    return F.when(c == "", F.array().cast("array<string>")).otherwise(fields)
 
 
 def plain_fields(line: Column | str) -> Column:
@@ -117,3 +118,32 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
         F.count("*").alias("n_lines"),
     )
     return records
+
+
+def _string_row(fields: Column, names: list[str]) -> list[Column]:
+    return [F.try_element_at(fields, F.lit(i + 1)).alias(n) for i, n in enumerate(names)]
+
+
+def scan_csv_strings(lines: DataFrame, names: list[str] = MARKET_COLUMNS) -> DataFrame:
+    """CSV files held as lines, read by header with every field as text.
+
+    The first line of each file is its header; blank lines give no row; every
+    other line is one record, even if a quote is left open (the quote then
+    runs to the end of the line). Unquoted empty and missing fields are null,
+    a quoted empty field is the empty string, extra fields are ignored.
+    """
+    body = drop_first_lines(lines).where(~is_blank(F.col("value")))
+    fields = csv_fields("value", empty_as_null=True)
+    return body.select(*_string_row(fields, names))
+
+
+def scan_csv_multiline(lines: DataFrame, names: list[str] = MARKET_COLUMNS) -> DataFrame:
+    """As :func:`scan_csv_strings`, but a quoted field may span lines.
+
+    Line breaks inside a field become one newline each; a quote still open
+    at the end of a file closes there.
+    """
+    records = records_from_lines(lines).where(~F.col("first_line"))
+    body = records.where(~is_blank(F.col("value")))
+    fields = csv_fields("value", empty_as_null=True)
+    return body.select(*_string_row(fields, names))
