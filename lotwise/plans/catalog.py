@@ -15,6 +15,7 @@ from lotwise.operators.model_stats import (
     model_stats_sorted,
     model_year_price_stats,
 )
+from lotwise.operators.approx import approx_price_quantiles
 from lotwise.plans import layouts
 from lotwise.plans.sqltext import exact_units, half_up_mean, nan_null, strip
 from lotwise.sources.tables import read_table
@@ -130,3 +131,7 @@ SELECT make_name || chr(9) || concat_ws(',', model_name, n::VARCHAR, {_short('lo
        '[' || array_to_string(years, ', ') || ']') AS line
 FROM ({_line_stats(False)})
 """
+
+
+def approx_price_quantiles_at(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_price_quantiles(read_table(spark, folder, "model_prices"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.bands import price_band
 from lotwise.operators import descriptions, segments
+from lotwise.operators.approx import approx_models_per_segment
 from lotwise.plans import layouts
 from lotwise.plans.reports import MR, RDD, SQL, Profile, market_segment_report
 from lotwise.plans.sqltext import half_even_mean, half_up_mean, strip
@@ -278,3 +279,7 @@ SELECT k.city, k.year, k.fascia, coalesce(t.top_phrases, []) AS top_phrases
 FROM k LEFT JOIN t ON k.city IS NOT DISTINCT FROM t.city AND k.year IS NOT DISTINCT FROM t.year
   AND k.fascia = t.fascia
 """
+
+
+def approx_models_per_segment_at(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_models_per_segment(_rows(spark, folder))
