@@ -12,16 +12,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters treated as white space when stripping names and numbers: the
-# Unicode white-space set (ASCII controls, no-break space, the U+2000 spaces,
-# line and paragraph separators, ideographic space) plus the four ASCII
-# information separators U+001C..U+001F. The \x{..} escapes read the same in
-# Java regular expressions and in RE2, so the class is shared with SQL checks.
-WHITESPACE_CLASS = (
-    r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
-STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# Characters stripped from the ends of names and numbers: every code point
+# that Python's str.isspace() accepts (ASCII controls \t..\r, the
+# information separators U+001C..U+001F, space, U+0085, no-break space, the
+# U+2000 spaces, line and paragraph separators, ideographic space, ...).
+WHITESPACE_CHARS = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
 # A word is a maximal run of Unicode letters, digits and underscore.
 WORD_CHARS = r"[\p{L}\p{N}_]"
@@ -33,13 +28,17 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; inner spaces stay."""
-    return F.regexp_replace(_col(c), STRIP_PATTERN, "")
+    """Remove leading and trailing Unicode white space; inner spaces stay.
+
+    ``trim`` with a character set only looks at the two ends of the text,
+    so long descriptions cost no more than short names.
+    """
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def strip_quotes(c: Column | str) -> Column:
     """Strip surrounding white space, then every leading and trailing ``"``."""
-    return F.regexp_replace(strip_ws(c), r'^"+|"+$', "")
+    return F.btrim(strip_ws(c), F.lit('"'))
 
 
 def tokenize_words(c: Column | str) -> Column:

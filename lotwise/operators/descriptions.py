@@ -28,19 +28,29 @@ def description_keywords(rows: DataFrame, stopwords: Iterable[str], min_len: int
 def top_in_array(words: Column, k: int = 3) -> Column:
     """The ``k`` most frequent entries of an array, ties to the first seen.
 
-    ``array_distinct`` keeps first-occurrence order, so an entry's index in
-    it is its first position; entries sort by count descending, then index.
+    Entries are tagged with their position and sorted, so equal entries sit
+    together with their first occurrence leading; each run's length is its
+    count. Sorting keeps this O(n log n) in the number of entries.
     """
-    distinct = F.array_distinct(words)
+    tagged = F.array_sort(F.transform(words, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
+    n = F.size(tagged)
+    starts = F.filter(
+        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+        lambda j: (n > 0)
+        & (
+            (j == 1)
+            | (F.try_element_at(tagged, j)["w"] != F.try_element_at(tagged, F.greatest(j - 1, F.lit(1)))["w"])
+        ),
+    )
     scored = F.transform(
-        distinct,
-        lambda t, i: F.struct(
-            (-F.size(F.filter(words, lambda w: w == t))).alias("neg_count"),
-            i.alias("first"),
-            t.alias("term"),
+        starts,
+        lambda b, j: F.struct(
+            (b - F.coalesce(F.try_element_at(starts, j + 2), n + 1)).alias("neg_count"),
+            F.element_at(tagged, b)["i"].alias("first"),
+            F.element_at(tagged, b)["w"].alias("term"),
         ),
     )
-    return F.slice(F.transform(F.array_sort(scored), lambda s: s["term"]), 1, k)
+    return F.slice(F.transform(F.array_sort(scored), lambda x: x["term"]), 1, k)
 
 
 def listing_top_words(rows: DataFrame, stopwords: Iterable[str], k: int = 3) -> DataFrame:

@@ -118,7 +118,7 @@ FROM car_listings
 LISTING_KEY_STRIP_SQL = f"""
 SELECT listing_id, scraped_at, {strip('make_name')} AS make_name,
        {strip('model_name')} AS model_name, {strip('city')} AS city,
-       regexp_replace({strip('description')}, '^"+|"+$', '', 'g') AS description
+       trim({strip('description')}, '"') AS description
 FROM car_listings
 """
 

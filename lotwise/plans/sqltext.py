@@ -7,13 +7,14 @@ the shared rules (stripping, exact rounding) once.
 
 from __future__ import annotations
 
-from lotwise.functions.text import STRIP_PATTERN
+from lotwise.functions.text import WHITESPACE_CHARS
 
-# DuckDB regexp_replace replaces all matches with the 'g' option.
+_WS_SQL = " || ".join(f"chr({ord(ch)})" for ch in WHITESPACE_CHARS)
 
 
 def strip(expr: str) -> str:
-    return f"regexp_replace({expr}, '{STRIP_PATTERN}', '', 'g')"
+    """White space removed from both ends, as ``strip_ws`` does."""
+    return f"trim({expr}, {_WS_SQL})"
 
 
 def nan_null(expr: str) -> str:
