@@ -25,36 +25,54 @@ def description_keywords(rows: DataFrame, stopwords: Iterable[str], min_len: int
     return rows.select("row_no", keywords("description", stopwords, min_len).alias("keywords"))
 
 
-def top_in_array(words: Column, k: int = 3) -> Column:
-    """The ``k`` most frequent entries of an array, ties to the first seen.
+def top_in_array(df: DataFrame, words: str, out: str, k: int = 3) -> DataFrame:
+    """Add ``out``: the ``k`` most frequent entries of array column ``words``,
+    ties going to the entry seen first.
 
     Entries are tagged with their position and sorted, so equal entries sit
     together with their first occurrence leading; each run's length is its
-    count. Sorting keeps this O(n log n) in the number of entries.
+    count. Every intermediate array is its own column, so the lambdas read it
+    instead of recomputing it per element: O(n log n) per row overall.
     """
-    tagged = F.array_sort(F.transform(words, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
-    n = F.size(tagged)
-    starts = F.filter(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda j: (n > 0)
-        & (
-            (j == 1)
-            | (F.try_element_at(tagged, j)["w"] != F.try_element_at(tagged, F.greatest(j - 1, F.lit(1)))["w"])
+    keep = [c for c in df.columns if c != words]
+    tagged = df.select(
+        *keep,
+        F.array_sort(F.transform(words, lambda w, i: F.struct(w.alias("w"), i.alias("i")))).alias(
+            "_tagged"
+        ),
+    ).withColumn("_n", F.size("_tagged"))
+    tagged_col, n = F.col("_tagged"), F.col("_n")
+    starts = tagged.withColumn(
+        "_starts",
+        F.filter(
+            F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+            lambda j: (n > 0)
+            & (
+                (j == 1)
+                | (
+                    F.try_element_at(tagged_col, j)["w"]
+                    != F.try_element_at(tagged_col, F.greatest(j - 1, F.lit(1)))["w"]
+                )
+            ),
         ),
     )
-    scored = F.transform(
-        starts,
-        lambda b, j: F.struct(
-            (b - F.coalesce(F.try_element_at(starts, j + 2), n + 1)).alias("neg_count"),
-            F.element_at(tagged, b)["i"].alias("first"),
-            F.element_at(tagged, b)["w"].alias("term"),
+    starts_col = F.col("_starts")
+    scored = starts.withColumn(
+        "_scored",
+        F.transform(
+            starts_col,
+            lambda b, j: F.struct(
+                (b - F.coalesce(F.try_element_at(starts_col, j + 2), n + 1)).alias("neg_count"),
+                F.element_at(tagged_col, b)["i"].alias("first"),
+                F.element_at(tagged_col, b)["w"].alias("term"),
+            ),
         ),
     )
-    return F.slice(F.transform(F.array_sort(scored), lambda x: x["term"]), 1, k)
+    top = F.slice(F.transform(F.array_sort("_scored"), lambda x: x["term"]), 1, k)
+    return scored.select(*keep, F.coalesce(top, F.array().cast("array<string>")).alias(out))
 
 
 def listing_top_words(rows: DataFrame, stopwords: Iterable[str], k: int = 3) -> DataFrame:
     """``row_no, top_words``: each description's ``k`` most frequent keywords."""
-    kws = keywords("description", stopwords)
-    top = F.coalesce(top_in_array(kws, k), F.array().cast("array<string>"))
-    return rows.select("row_no", top.alias("top_words"))
+    kws = rows.select("row_no", keywords("description", stopwords).alias("_kws"))
+    return top_in_array(kws, "_kws", "top_words", k)
