@@ -17,7 +17,7 @@ import argparse
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators import cleaning
@@ -167,18 +167,28 @@ def market_report_text_job(
 ) -> DataFrame:
     """Market lines, each parsed alone, to comma-separated report lines.
 
-    Rejected lines are logged with their reason (up to a sample of them, so
-    the driver log stays bounded); the run's counts are logged at the end.
+    Every rejected line is written with its reason to ``<output>_rejects``
+    (JSON lines), so the log of rejects is as distributed as the input. The
+    input and parsed line counts are observed while that log is written; the
+    group and output counts come from the written report.
     """
     lines = read_lines(spark, input_path)
-    rejects = listing_lines.market_line_rejects(lines)
-    for r in rejects.limit(100).collect():
-        log.warning("rejected line %s (%s)", r["line_id"], r["reason"])
     out_lines = line_plans.market_report_text_lines(lines, stopwords)
     writers.write_text(out_lines, output_path)
-    counts = line_plans.report_row_counts(lines, stopwords).first()
-    log.info("market report counts: %s", counts.asDict() if counts else {})
-    return writers.read_text(spark, output_path)
+    judged = listing_lines.judge_market_lines(lines)
+    seen = Observation("market_lines")
+    judged = judged.observe(
+        seen,
+        F.count(F.lit(1)).alias("input_lines"),
+        F.count_if(F.col("reason").isNull()).alias("parsed_rows"),
+    )
+    rejects = judged.where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
+    rejects.write.mode("errorifexists").json(output_path.rstrip("/") + "_rejects")
+    written = writers.read_text(spark, output_path)
+    n_out = written.count()
+    counts = {**seen.get, "group_count": n_out, "output_rows": n_out}
+    log.info("market report lines: %s", counts)
+    return written
 
 
 def market_report_mr_job(
