@@ -61,17 +61,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_price_input(spark: SparkSession, path: str) -> DataFrame:
-    """Job 1 input by column name: a table, or CSV files with a header."""
+    """Job 1 input by column name: a table, or CSV files with a header.
+
+    CSV columns are matched by their header names, in any order, read as
+    text and then cast, so a file with extra or reordered columns works.
+    """
     if _is_table(path):
         df = spark.read.parquet(path)
-    else:
-        df = (
-            spark.read.options(header="true", escape='"', ignoreLeadingWhiteSpace="false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .schema(PRICE_INPUT_SCHEMA)
-            .csv(path)
-        )
-    return df.select("make_name", "model_name", "price", "year")
+        return df.select("make_name", "model_name", "price", "year")
+    df = (
+        spark.read.options(header="true", escape='"', multiLine="true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+    return df.select(
+        "make_name",
+        "model_name",
+        F.col("price").try_cast("double").alias("price"),
+        F.col("year").try_cast("int").alias("year"),
+    )
 
 
 # ------------------------------------------------------------------- job 1
