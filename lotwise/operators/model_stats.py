@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import clean_double, exact, rounded_mean
 from lotwise.functions.text import strip_ws
+from lotwise.session import shared_root
 
 STAT_FIELDS = ["model_name", "car_count", "min_price", "max_price", "avg_price", "years_present"]
 
@@ -123,6 +124,7 @@ def global_rank(df: DataFrame, order: list[str], name: str = "sort_rank") -> Dat
         .withColumn("_part", F.shiftright(F.col("_rid"), 33))
         .withColumn("_pos", F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1)))
     )
+    shared_root(df.sparkSession)  # the checkpoint goes to the cluster's shared folder
     numbered = numbered.checkpoint(eager=True)
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
