@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotwise.functions.bands import price_band
-from lotwise.functions.numbers import clean_double, exact, parse_decimal, parse_int
+from lotwise.functions.numbers import clean_double, exact, parse_decimal, parse_int, rounded_mean
 from lotwise.functions.text import keywords, strip_ws
 from lotwise.operators.cleaning import latest_snapshot
 from lotwise.operators.model_stats import finish_price_stats, price_aggregates
@@ -43,7 +44,9 @@ def read_stream(
 
 
 def _run(stream_writer, checkpoint: str) -> None:
-    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = (
+        stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -105,18 +108,19 @@ def market_report_state(listings: DataFrame, stopwords: Iterable[str]) -> DataFr
         parse_int("daysonmarket").alias("days"),
         "description",
     )
-    item = "struct<kind:string,item:string,days:int>"
+    items_type = "array<struct<kind:string,item:string,days:int>>"
+    no_days = F.lit(None).cast("int").alias("days")
+
+    def entry(kind: str, item, days=no_days):
+        return F.struct(F.lit(kind).alias("kind"), item.alias("item"), days)
+
     own = F.array(
-        F.struct(F.lit("row").alias("kind"), F.lit(None).cast("string").alias("item"), F.col("days")),
-        F.struct(F.lit("model").alias("kind"), F.col("model_name").alias("item"),
-                 F.lit(None).cast("int").alias("days")),
-    ).cast(f"array<{item}>")
-    words = F.transform(
-        keywords("description", stopwords),
-        lambda t: F.struct(F.lit("term").alias("kind"), t.alias("item"),
-                           F.lit(None).cast("int").alias("days")),
-    ).cast(f"array<{item}>")
-    items = rows.select(*SEGMENT_KEYS, F.explode(F.concat(own, F.coalesce(words, F.array().cast(f"array<{item}>")))).alias("x"))
+        entry("row", F.lit(None).cast("string"), F.col("days")),
+        entry("model", F.col("model_name")),
+    ).cast(items_type)
+    words = F.transform(keywords("description", stopwords), lambda t: entry("term", t))
+    words = F.coalesce(words.cast(items_type), F.array().cast(items_type))
+    items = rows.select(*SEGMENT_KEYS, F.explode(F.concat(own, words)).alias("x"))
     flat = items.select(*SEGMENT_KEYS, "x.kind", "x.item", "x.days").where(
         (F.col("kind") != "model") | F.col("item").isNotNull()
     )
@@ -129,8 +133,6 @@ def market_report_state(listings: DataFrame, stopwords: Iterable[str]) -> DataFr
 
 def report_from_state(state: DataFrame) -> DataFrame:
     """The market segment report from the aggregated stream state."""
-    from lotwise.functions.numbers import rounded_mean
-
     stats = state.where(F.col("kind") == "row").select(
         *SEGMENT_KEYS, F.col("n").alias("num_auto"), "days_total", "days_count"
     )
@@ -139,7 +141,9 @@ def report_from_state(state: DataFrame) -> DataFrame:
         .groupBy(*SEGMENT_KEYS)
         .agg(F.count(F.lit(1)).alias("num_modelli"))
     )
-    terms = state.where(F.col("kind") == "term").select(*SEGMENT_KEYS, F.col("item").alias("term"), "n")
+    terms = state.where(F.col("kind") == "term").select(
+        *SEGMENT_KEYS, F.col("item").alias("term"), "n"
+    )
     top = segment_top_words(terms).select(
         *SEGMENT_KEYS, F.transform("top_words", lambda x: x["term"]).alias("words")
     )
@@ -166,7 +170,12 @@ def stream_market_report(
     state = market_report_state(read_stream(spark, source, schema), list(stopwords))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        out.write(report_from_state(batch), epoch)
+        # the report reads the state three times; keep it instead of re-running the batch
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            out.write(report_from_state(batch), epoch)
+        finally:
+            batch.unpersist()
 
     _run(state.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
     return _read_latest(spark, out)
@@ -224,7 +233,10 @@ def stream_daily_new_listings(
         day = F.date_from_unix_date(
             F.floor(F.unix_micros(F.col("day.start")) / F.lit(DAY_MICROS)).cast("int")
         )
-        out.write(batch.select(day.alias("scrape_day"), "listing_id", "n", F.lit(epoch).alias("epoch")), epoch)
+        updates = batch.select(
+            day.alias("scrape_day"), "listing_id", "n", F.lit(epoch).alias("epoch")
+        )
+        out.write(updates, epoch)
 
     state = daily_listing_state(read_stream(spark, source, schema))
     _run(state.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
