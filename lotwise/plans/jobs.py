@@ -184,14 +184,14 @@ def market_report_text_job(
     lines = read_lines(spark, input_path)
     out_lines = line_plans.market_report_text_lines(lines, stopwords)
     writers.write_text(out_lines, output_path)
-    judged = listing_lines.judge_market_lines(lines)
+    classified = listing_lines.classify_market_lines(lines)
     seen = Observation("market_lines")
-    judged = judged.observe(
+    classified = classified.observe(
         seen,
         F.count(F.lit(1)).alias("input_lines"),
         F.count_if(F.col("reason").isNull()).alias("parsed_rows"),
     )
-    rejects = judged.where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
+    rejects = classified.where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
     rejects.write.mode("errorifexists").json(output_path.rstrip("/") + "_rejects")
     written = writers.read_text(spark, output_path)
     n_out = written.count()

@@ -53,7 +53,7 @@ def market_report_text_lines(lines: DataFrame, stopwords: Iterable[str]) -> Data
 
 
 def mr_records(lines: DataFrame) -> DataFrame:
-    """Market records that may span lines, judged by the map-reduce rules.
+    """Market records that may span lines, classified by the map-reduce rules.
 
     A record needs five fields, an integer year, a plain decimal price and
     days that are empty (meaning 0) or an integer; a missing sixth field is
@@ -102,7 +102,7 @@ def market_report_mr_lines(lines: DataFrame, stopwords: Iterable[str]) -> DataFr
 def report_row_counts(lines: DataFrame, stopwords: Iterable[str]) -> DataFrame:
     """One row: input lines, parsed rows, segments and output lines of a run.
 
-    The first three come from one aggregate over the judged lines; the
+    The first three come from one aggregate over the classified lines; the
     output line count from the report itself. The two one-row results are
     stacked and summed rather than cross joined.
     """
@@ -110,9 +110,9 @@ def report_row_counts(lines: DataFrame, stopwords: Iterable[str]) -> DataFrame:
     accepted = listing_lines.ingest_market_lines(lines).select(
         "line_id", strip_ws("city").alias("city"), "year", price_band("price").alias("fascia")
     )
-    judged = body.select("line_id").join(accepted, "line_id", "left")
+    classified = body.select("line_id").join(accepted, "line_id", "left")
     ok = F.col("fascia").isNotNull()
-    counts = judged.agg(
+    counts = classified.agg(
         F.count(F.lit(1)).alias("input_lines"),
         F.count_if(ok).alias("parsed_rows"),
         F.count_distinct(F.when(ok, F.struct(*SEGMENT_KEYS))).alias("group_count"),

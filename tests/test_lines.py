@@ -33,7 +33,7 @@ def is_dec(s):
 
 
 def csv_split(line, empty_as_null=False):
-    """Reference CSV field splitter for one record held in a string."""
+    """Plain-Python CSV field splitter for one record held in a string."""
     if line == "":
         return []
     fields, i, n = [], 0, len(line)
@@ -76,7 +76,7 @@ def test_csv_split_cases():
     assert csv_split('"x"y,z') == ["xy", "z"]
 
 
-def test_csv_fields_matches_reference(spark):
+def test_csv_fields_match_plain_python(spark):
     # made-up lines that exercise quoting corners
     samples = [
         'a,"b, ""c""",d',

@@ -93,7 +93,7 @@ def test_segment_top_words_first_seen_brute_force(spark, folder_name):
     assert got == want
 
 
-def test_words_reference_agrees_with_tokens(spark, sf01):
+def test_plain_python_words_agree_with_tokens(spark, sf01):
     got = {r[0]: r[1] for r in market.description_tokens_at(spark, sf01).collect()}
     for row_no, _c, _y, _p, desc in rows(sf01):
         assert got[row_no] == words(desc)
