@@ -15,13 +15,9 @@ PRICE_HEADER = "make_name,model_name,price,year"
 MARKET_HEADER = "city,year,price,model_name,daysonmarket,description"
 INT = re.compile(r"[+-]?[0-9]+")
 DEC = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
-WS = "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0 " + "".join(
-    chr(c) for c in range(0x2000, 0x200B)
-) + "    　"
-
-
 def strip(s):
-    return None if s is None else s.strip(WS)
+    # str.strip() with no argument removes exactly the Unicode white space
+    return None if s is None else s.strip()
 
 
 def is_int(s):

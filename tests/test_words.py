@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter
 
 import duckdb
@@ -11,9 +10,6 @@ import pytest
 
 from lotwise.plans import market
 
-WORD = re.compile(r"[^\W]+", re.UNICODE)
-
-
 def words(text):
     """Maximal runs of letters, digits and underscore in the lower-cased text."""
     if text is None:
@@ -45,9 +41,6 @@ def rows(folder):
     ).fetchall()
 
 
-WS = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
-
-
 def band(p):
     return "alta" if p > 50000 else ("media" if p >= 20000 else "bassa")
 
@@ -76,7 +69,7 @@ def test_segment_top_words_first_seen_brute_force(spark, folder_name):
     for row_no, city, year, price, desc in sorted(rows(folder), key=lambda r: r[0]):
         if price is None or price != price:
             continue
-        key = (None if city is None else city.strip(WS), year, band(price))
+        key = (None if city is None else city.strip(), year, band(price))
         g = groups.setdefault(key, (Counter(), {}))
         kws = [w for w in (words(desc) or []) if len(w) >= 4 and w not in sw]
         for i, w in enumerate(kws):
