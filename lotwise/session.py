@@ -31,20 +31,27 @@ def build_session(app: str = "lotwise", master: str | None = None, **conf: str)
     return spark
 
 
+_FALLBACK_ROOTS: dict[int, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder all executors share for outputs and checkpoints.
 
     It is the cluster's ``spark.checkpoint.dir``. Only when the session names
-    none (a local run or a test) does this pick a fresh local folder and
-    register it, so the same code works on a laptop and on a cluster.
+    none (a local run or a test) does this pick one fresh local folder per
+    Spark context and register it, so the same code works on a laptop and on
+    a cluster.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="lotwise-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        key = id(spark.sparkContext)
+        if key not in _FALLBACK_ROOTS:
+            _FALLBACK_ROOTS[key] = tempfile.mkdtemp(prefix="lotwise-")
+        root = _FALLBACK_ROOTS[key]
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
