@@ -79,6 +79,18 @@ def keep_keywords(tokens: Column, stopwords: Iterable[str], min_len: int = 4) ->
     return F.filter(tokens, lambda w: (F.length(w) >= min_len) & ~w.isin(stop))
 
 
+def long_words(text: Column | str, min_len: int = 4, alpha_only: bool = False) -> Column:
+    """Lower-cased words of at least ``min_len`` code points, in order."""
+    return F.regexp_extract_all(
+        F.lower(_col(text)), F.lit(long_word_pattern(min_len, alpha_only)), 0
+    )
+
+
+def not_stopword(word: Column | str, stopwords: Iterable[str]) -> Column:
+    """A set test against the stopwords; compiled into the stage's code."""
+    return ~_col(word).isin(sorted(set(stopwords)))
+
+
 def keywords(
     text: Column | str,
     stopwords: Iterable[str],

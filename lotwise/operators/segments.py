@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.bands import BAND_LABELS, price_band
 from lotwise.functions.numbers import clean_double
-from lotwise.functions.text import keywords, phrases, strip_ws
+from lotwise.functions.text import long_words, not_stopword, phrases, strip_ws
 from lotwise.operators.topk import top_k
 
 SEGMENT_KEYS = ["city", "year", "fascia"]
@@ -67,11 +67,15 @@ def segment_term_counts(
     min_len: int = 4,
     alpha_only: bool = False,
 ) -> DataFrame:
-    """Keyword occurrences per segment: ``city, year, fascia, term, n``."""
+    """Keyword occurrences per segment: ``city, year, fascia, term, n``.
+
+    Long words are exploded first and stopwords removed with a set test on
+    the exploded rows, which stays in generated code.
+    """
     terms = seg.select(
         *SEGMENT_KEYS,
-        F.explode(keywords("description", stopwords, min_len, alpha_only)).alias("term"),
-    )
+        F.explode(long_words("description", min_len, alpha_only)).alias("term"),
+    ).where(not_stopword("term", stopwords))
     return terms.groupBy(*SEGMENT_KEYS, "term").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -92,11 +96,12 @@ def segment_top_words_first_seen(
     The first occurrence of a term is the smallest (row, position) pair, an
     ordinary ``min`` aggregate, so the tie rule costs no extra shuffle.
     """
+    # positions among the long words keep the keywords' relative order
     exploded = seg.select(
         *SEGMENT_KEYS,
         F.col(order_col).alias("_row"),
-        F.posexplode(keywords("description", stopwords, min_len)).alias("_pos", "term"),
-    )
+        F.posexplode(long_words("description", min_len)).alias("_pos", "term"),
+    ).where(not_stopword("term", stopwords))
     counts = exploded.groupBy(*SEGMENT_KEYS, "term").agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.struct("_row", "_pos")).alias("_first"),

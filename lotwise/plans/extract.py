@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.text import keywords, strip_ws
+from lotwise.functions.text import long_words, not_stopword, strip_ws
 from lotwise.operators import cleaning, segments
 from lotwise.operators.topk import top_k
 from lotwise.plans.sqltext import strip
@@ -54,7 +54,9 @@ def model_top_words(raw: DataFrame, stopwords: list[str], k: int = 3) -> DataFra
         "description",
     ).where(F.col("make_name").isNotNull() & F.col("model_name").isNotNull())
     keys = ["make_name", "model_name"]
-    terms = rows.select(*keys, F.explode(keywords("description", stopwords)).alias("term"))
+    terms = rows.select(*keys, F.explode(long_words("description")).alias("term")).where(
+        not_stopword("term", stopwords)
+    )
     counts = terms.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("n"))
     top = top_k(counts, keys, "term", "n", k=k, out="top_words", keep_score=False)
     models = rows.select(*keys).distinct()
