@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from lotwise.functions.bands import price_band
 from lotwise.functions.numbers import clean_double, exact, parse_decimal, parse_int, rounded_mean
-from lotwise.functions.text import keywords, strip_ws
+from lotwise.functions.text import long_words, not_stopword, strip_ws
 from lotwise.operators.cleaning import latest_snapshot
 from lotwise.operators.model_stats import finish_price_stats, price_aggregates
 from lotwise.operators.segments import SEGMENT_KEYS, attach, segment_top_words
@@ -118,11 +118,13 @@ def market_report_state(listings: DataFrame, stopwords: Iterable[str]) -> DataFr
         entry("row", F.lit(None).cast("string"), F.col("days")),
         entry("model", F.col("model_name")),
     ).cast(items_type)
-    words = F.transform(keywords("description", stopwords), lambda t: entry("term", t))
+    words = F.transform(long_words("description"), lambda t: entry("term", t))
     words = F.coalesce(words.cast(items_type), F.array().cast(items_type))
     items = rows.select(*SEGMENT_KEYS, F.explode(F.concat(own, words)).alias("x"))
     flat = items.select(*SEGMENT_KEYS, "x.kind", "x.item", "x.days").where(
-        (F.col("kind") != "model") | F.col("item").isNotNull()
+        ((F.col("kind") == "row"))
+        | ((F.col("kind") == "model") & F.col("item").isNotNull())
+        | ((F.col("kind") == "term") & not_stopword("item", stopwords))
     )
     return flat.groupBy(*SEGMENT_KEYS, "kind", "item").agg(
         F.count(F.lit(1)).alias("n"),
