@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.bands import BAND_LABELS, price_band
-from lotwise.functions.numbers import clean_double
 from lotwise.functions.text import long_words, not_stopword, phrases, strip_ws
 from lotwise.operators.topk import top_k
 
@@ -32,7 +31,7 @@ def segment_rows(
     Null and NaN prices are dropped; city and model are stripped; a null city
     or year is a segment value of its own.
     """
-    price = clean_double("price")
+    price = F.col("price")
     cols = [
         strip_ws("city").alias("city"),
         F.col("year"),
@@ -40,7 +39,8 @@ def segment_rows(
     ]
     for c in extra:
         cols.append(strip_ws(c).alias(c) if c == "model_name" else F.col(c))
-    return rows.where(price.isNotNull()).select(*cols)
+    # written on the raw column so that IS NOT NULL reaches the Parquet scan
+    return rows.where(price.isNotNull() & ~F.isnan(price)).select(*cols)
 
 
 def segment_stats(seg: DataFrame, days_rule: str = "ignore") -> DataFrame:

@@ -48,11 +48,11 @@ def model_top_words(raw: DataFrame, stopwords: list[str], k: int = 3) -> DataFra
     Keyword counts are reduced per (make, model, term) map-side before the
     shuffle, then ranked with a window group limit.
     """
-    rows = raw.select(
+    rows = raw.where(F.col("make_name").isNotNull() & F.col("model_name").isNotNull()).select(
         strip_ws("make_name").alias("make_name"),
         strip_ws("model_name").alias("model_name"),
         "description",
-    ).where(F.col("make_name").isNotNull() & F.col("model_name").isNotNull())
+    )
     keys = ["make_name", "model_name"]
     terms = rows.select(*keys, F.explode(long_words("description")).alias("term")).where(
         not_stopword("term", stopwords)

@@ -34,3 +34,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_aggregates_are_partial_before_the_shuffle(spark, sf001):
     text = plan(market.segment_term_counts_at(spark, sf001))
     assert "partial_count" in text
+
+
+def test_row_filters_reach_the_scan(spark, sf001):
+    text = plan(market.market_segment_report_at(spark, sf001))
+    assert "PushedFilters: [IsNotNull(price)]" in text
+    lines = plan(catalog.model_stats_csv_lines_at(spark, sf001))
+    assert "IsNotNull(make_name)" in lines and "IsNotNull(price)" in lines
