@@ -66,8 +66,13 @@ def segment_price_stats(rows: DataFrame) -> DataFrame:
 
 
 def model_days_on_market(raw: DataFrame) -> DataFrame:
-    """Per (make, model) of the current adverts: listings and mean days listed."""
-    current = latest_snapshot(raw).select(
+    """Per (make, model) of the current adverts: listings and mean days listed.
+
+    Rows equal in id and scrape time are copies, so the latest scrape can be
+    taken over just the columns needed here; the scan then skips the text.
+    """
+    narrow = raw.select("listing_id", "scraped_at", "make_name", "model_name", "daysonmarket")
+    current = latest_snapshot(narrow).select(
         strip_ws("make_name").alias("make_name"),
         strip_ws("model_name").alias("model_name"),
         parse_int("daysonmarket").alias("days"),
