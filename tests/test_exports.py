@@ -81,3 +81,26 @@ def test_command_line_runs_a_job(spark, sf001):
     out = fresh("cli-lines")
     jobs.main(["model-stats-text", "--input", os.path.join(sf001, "price_lines.parquet"), "--output", out])
     assert spark.read.text(out).count() > 0
+
+
+def test_market_report_job_same_from_files_and_line_table(spark, sf001):
+    import duckdb
+
+    from lotwise.sources.tables import word_list
+
+    files = {}
+    rows = duckdb.sql(
+        f"SELECT file_name, value FROM read_parquet('{sf001}/market_lines.parquet') ORDER BY line_id"
+    ).fetchall()
+    for name, value in rows:
+        files.setdefault(name, []).append(value)
+    folder = tempfile.mkdtemp(prefix="lotwise-csv-in-")
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+    stop = word_list(spark, sf001, "stop_sql")
+    from_files = jobs.market_report_job(spark, folder, fresh("from-files"), stop)
+    from_table = jobs.market_report_job(
+        spark, os.path.join(sf001, "market_lines.parquet"), fresh("from-table"), stop
+    )
+    assert spark_rows(from_files) == spark_rows(from_table)
