@@ -49,7 +49,13 @@ def _is_table(path: str) -> bool:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines with ``line_id``, ``file_name`` and ``value``."""
+    """Text lines with ``line_id``, ``file_name`` and ``value``.
+
+    For text files the id comes from ``monotonically_increasing_id``: the
+    splits of one file are read in offset order and numbered by partition,
+    so ids increase along each file, which is all that record assembly and
+    header detection need.
+    """
     if _is_table(path):
         return spark.read.parquet(path).select("line_id", "file_name", "value")
     raw = spark.read.option("lineSep", "\n").text(path)

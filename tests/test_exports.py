@@ -104,3 +104,35 @@ def test_market_report_job_same_from_files_and_line_table(spark, sf001):
         spark, os.path.join(sf001, "market_lines.parquet"), fresh("from-table"), stop
     )
     assert spark_rows(from_files) == spark_rows(from_table)
+
+
+def _write_line_files(folder_in, table_path):
+    import duckdb
+
+    files = {}
+    rows = duckdb.sql(
+        f"SELECT file_name, value FROM read_parquet('{table_path}') ORDER BY line_id"
+    ).fetchall()
+    for name, value in rows:
+        files.setdefault(name, []).append(value)
+    for name, lines in files.items():
+        with open(os.path.join(folder_in, name), "w", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+
+
+def test_text_jobs_same_from_files_and_line_table(spark, sf001):
+    from lotwise.sources.tables import word_list
+
+    prices = os.path.join(sf001, "price_lines.parquet")
+    markets = os.path.join(sf001, "market_lines.parquet")
+    price_dir = tempfile.mkdtemp(prefix="lotwise-price-in-")
+    market_dir = tempfile.mkdtemp(prefix="lotwise-market-in-")
+    _write_line_files(price_dir, prices)
+    _write_line_files(market_dir, markets)
+    assert spark_rows(jobs.model_stats_text_job(spark, price_dir, fresh("a"))) == spark_rows(
+        jobs.model_stats_text_job(spark, prices, fresh("b"))
+    )
+    stop = word_list(spark, sf001, "stop_mr")
+    assert spark_rows(jobs.market_report_mr_job(spark, market_dir, fresh("c"), stop)) == spark_rows(
+        jobs.market_report_mr_job(spark, markets, fresh("d"), stop)
+    )
