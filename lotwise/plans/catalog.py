@@ -135,3 +135,13 @@ FROM ({_line_stats(False)})
 
 def approx_price_quantiles_at(spark: SparkSession, folder: str) -> DataFrame:
     return approx_price_quantiles(read_table(spark, folder, "model_prices"))
+
+
+MAKE_CATALOG_SQL = f"""
+WITH s AS ({MODEL_PRICE_STATS_SQL})
+SELECT make_name,
+       list({{'model_name': model_name, 'car_count': car_count, 'min_price': min_price,
+              'max_price': max_price, 'avg_price': avg_price, 'years_present': years_present}}
+            ORDER BY model_name ASC NULLS FIRST) AS models
+FROM s GROUP BY make_name
+"""

@@ -177,3 +177,29 @@ UNION ALL
 SELECT 'market_lines' AS source, line_id, file_name, value FROM market_lines
 WHERE value <> '{_MARKET_HEADER}'
 """
+
+
+def _price_fields_sql() -> str:
+    from lotwise.plans.sqltext import strip
+
+    fields = ", ".join(f"{strip(f'f[{i}]')} AS f{i}" for i in range(1, 5))
+    return f"""
+    WITH l AS (SELECT line_id, value, string_split(value, ',') AS f FROM price_lines
+               WHERE value <> '{_PRICE_HEADER}'),
+    p AS (SELECT line_id, value, len(f) AS n, {fields} FROM l)
+    SELECT *, CASE WHEN n < 4 THEN 'too_few_fields'
+                   WHEN NOT regexp_matches(f3, '^[+-]?[0-9]+(\\.[0-9]+)?$') THEN 'bad_price'
+                   WHEN NOT regexp_matches(f4, '^[+-]?[0-9]+$') OR TRY_CAST(f4 AS INTEGER) IS NULL
+                   THEN 'bad_year' END AS reason
+    FROM p
+    """
+
+
+PRICE_LINE_INGEST_SQL = f"""
+SELECT line_id, f1 AS make_name, f2 AS model_name, f3::DOUBLE AS price, f4::INTEGER AS year
+FROM ({_price_fields_sql()}) WHERE reason IS NULL
+"""
+
+PRICE_LINE_REJECTS_SQL = f"""
+SELECT line_id, value, reason FROM ({_price_fields_sql()}) WHERE reason IS NOT NULL
+"""

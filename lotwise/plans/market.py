@@ -283,3 +283,44 @@ FROM k LEFT JOIN t ON k.city IS NOT DISTINCT FROM t.city AND k.year IS NOT DISTI
 
 def approx_models_per_segment_at(spark: SparkSession, folder: str) -> DataFrame:
     return approx_models_per_segment(_rows(spark, folder))
+
+
+def _positioned_keywords(keep: str = "") -> str:
+    """Each kept row's keywords with their position among its long words."""
+    return f"""
+    SELECT * FROM (
+      SELECT city, year, fascia, row_no, unnest(ws) AS term, unnest(generate_series(1, len(ws))) AS pos
+      FROM (SELECT *, regexp_extract_all(lower(description), '[\\p{{L}}\\p{{N}}_]{{4,}}') AS ws
+            FROM seg {keep}))
+    WHERE term NOT IN (SELECT word FROM word_lists WHERE list_name = 'stop_sql')
+    """
+
+
+SEGMENT_TOP_WORDS_FIRST_SEEN_SQL = f"""
+WITH seg AS ({_seg()}),
+c AS (SELECT city, year, fascia, term, count(*)::BIGINT AS n,
+             min(row_no::HUGEINT * 10000000 + pos) AS first
+      FROM ({_positioned_keywords()}) GROUP BY city, year, fascia, term),
+r AS (SELECT *, row_number() OVER (PARTITION BY city, year, fascia ORDER BY n DESC, first) AS rk
+      FROM c),
+t AS (SELECT city, year, fascia, list({{'term': term, 'n': n}} ORDER BY rk) AS top_words
+      FROM r WHERE rk <= 3 GROUP BY city, year, fascia),
+k AS (SELECT DISTINCT city, year, fascia FROM seg)
+SELECT k.city, k.year, k.fascia, coalesce(t.top_words, []) AS top_words
+FROM k LEFT JOIN t ON k.city IS NOT DISTINCT FROM t.city AND k.year IS NOT DISTINCT FROM t.year
+  AND k.fascia = t.fascia
+"""
+
+LISTING_TOP_WORDS_SQL = """
+WITH w AS (
+  SELECT row_no, unnest(ws) AS term, unnest(generate_series(1, len(ws))) AS pos
+  FROM (SELECT row_no, regexp_extract_all(lower(description), '[\\p{L}\\p{N}_]{4,}') AS ws
+        FROM market_rows)),
+c AS (SELECT row_no, term, count(*) AS n, min(pos) AS first FROM w
+      WHERE term NOT IN (SELECT word FROM word_lists WHERE list_name = 'stop_sql')
+      GROUP BY row_no, term),
+r AS (SELECT *, row_number() OVER (PARTITION BY row_no ORDER BY n DESC, first) AS rk FROM c),
+t AS (SELECT row_no, list(term ORDER BY rk) AS top_words FROM r WHERE rk <= 3 GROUP BY row_no)
+SELECT m.row_no, coalesce(t.top_words, []::VARCHAR[]) AS top_words
+FROM market_rows m LEFT JOIN t ON m.row_no = t.row_no
+"""
