@@ -250,3 +250,19 @@ def test_shortest_text_matches_python_repr(spark):
     values = [16700.0, 484.62, 0.5, 12000000.0, 1233.0, 19999.99, 3195000.0, 0.1]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     assert [r[0] for r in df.select(shortest_text("v")).collect()] == [repr(v) for v in values]
+
+
+def test_global_rank_across_many_partitions(spark):
+    from lotwise.operators.model_stats import global_rank
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = [(f"m{i % 37:02d}", None if i % 50 == 0 else f"x{i:04d}") for i in range(600)]
+        df = spark.createDataFrame(rows, "make_name string, model_name string").repartition(7)
+        ranked = global_rank(df, ["make_name", "model_name"]).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    in_rank_order = [(r["make_name"], r["model_name"]) for r in sorted(ranked, key=lambda r: r["sort_rank"])]
+    expected = sorted(rows, key=lambda r: (r[0], r[1] is not None, r[1] or ""))
+    assert [r["sort_rank"] for r in sorted(ranked, key=lambda r: r["sort_rank"])] == list(range(1, 601))
+    assert in_rank_order == expected
