@@ -136,3 +136,13 @@ def test_text_jobs_same_from_files_and_line_table(spark, sf001):
     assert spark_rows(jobs.market_report_mr_job(spark, market_dir, fresh("c"), stop)) == spark_rows(
         jobs.market_report_mr_job(spark, markets, fresh("d"), stop)
     )
+
+
+def test_make_catalog_job_header_only_input(spark):
+    folder = tempfile.mkdtemp(prefix="lotwise-in-")
+    src = os.path.join(folder, "prices.csv")
+    with open(src, "w") as fh:
+        fh.write("make_name,model_name,price,year\n")
+    for fmt in ["json", "parquet", "csv"]:
+        got = jobs.make_catalog_job(spark, src, fresh(f"empty-{fmt}"), fmt)
+        assert got.count() == 0
