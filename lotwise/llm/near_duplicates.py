@@ -201,7 +201,9 @@ def link_groups(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     )
     postings = saved(post_coordinates(nodes), "postings")
     posted = postings.select(F.col("node").alias("doc_id")).distinct()
-    sets = saved(full_sets(docs.join(posted, "doc_id", "left_semi"), width), "sets")
+    # both sides grow with the input, so the join is one that does too
+    copied = docs.join(posted.hint("merge"), "doc_id", "left_semi")
+    sets = saved(full_sets(copied, width), "sets")
     links = saved(confirmed(likely(leader_pairs(postings), nodes), sets), "leader-links")
     joined = components(links)
     apart = postings.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
