@@ -130,7 +130,8 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
 @lru_cache(maxsize=1)
 def text_encoder(data: bytes) -> TextEncoder:
     """One encoder for all tasks of a worker process."""
-    return TextEncoder(ByteBpe(parse_ranks(data)).encode)
+    encode = ByteBpe(parse_ranks(data)).encode
+    return TextEncoder(encode, lambda pieces: list(map(encode, pieces)))
 
 
 def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -143,7 +144,7 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(shared.value)
         for batch in batches:
-            ids = [encoder.text_ids(text.as_py()) for text in batch.column("text")]
+            ids = list(encoder.ids(batch.column("text").to_pylist()))
             ends = np.cumsum([0, *map(len, ids)]) // 4
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)

@@ -8,34 +8,35 @@ a text can be cut there, and every cut piece encoded, or looked up, alone.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+
+from lotwise.llm.texts import slices
 
 # Python's white space holds every character that the tokenizers' patterns
 # treat as such, so no cut falls inside a run of white space.
 CUT = re.compile(r" (?=\S)")
 CACHED_PIECES = 300_000
-CACHED_LENGTH = 48
 
 
-class TextEncoder(dict):
-    """Ids as bytes (four per id, little-endian), with frequent pieces cached.
+class TextEncoder:
+    """Ids of texts as bytes, four per id, little-endian.
 
-    ``encode`` turns a piece into such bytes. The cache holds a bounded number
-    of short pieces and starts afresh when full; results do not depend on it.
+    ``encode`` does one text; ``encode_pieces`` does many pieces that each
+    begin with a space. Every distinct piece of a slice of texts is encoded
+    once, and a bounded number of them is remembered for the next slices.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        super().__init__()
+    def __init__(self, encode: Callable[[str], bytes], encode_pieces: Callable[[list[str]], list[bytes]]):
         self.encode = encode
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(" " + piece)
-        if len(piece) <= CACHED_LENGTH:
-            if len(self) >= CACHED_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-    def text_ids(self, text: str) -> bytes:
-        first, *others = CUT.split(text)
-        return self.encode(first) + b"".join(map(self.__getitem__, others))
+        self.encode_pieces = encode_pieces
+        self.known: dict[str, bytes] = {}
+
+    def ids(self, texts: list[str]) -> Iterator[bytes]:
+        for part in slices(texts):
+            cut = [CUT.split(text) for text in part]
+            new = list({piece for pieces in cut for piece in pieces[1:]}.difference(self.known))
+            ids = self.known | dict(zip(new, self.encode_pieces([" " + piece for piece in new])))
+            for first, *others in cut:
+                yield self.encode(first) + b"".join(map(ids.__getitem__, others))
+            if len(ids) <= CACHED_PIECES:
+                self.known = ids

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from lotwise.llm.texts import id_and_text, record_batch
+from lotwise.llm.texts import id_and_text, record_batch, slices
 from lotwise.sources.tables import read_table
 
 WORD_START = "▁"
@@ -82,13 +82,16 @@ def count_tokens(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
         for batch in batches:
-            texts = [text.as_py().split() for text in batch.column("text")]
-            new = sorted({word for words in texts for word in words if word not in known})
-            fresh = dict(zip(new, trie_counts((WORD_START + word for word in new), shared.value)))
-            counts = known | fresh if known else fresh
-            totals = [sum(map(counts.__getitem__, words)) for words in texts]
-            yield record_batch(SCHEMA, [batch.column("doc_id"), [len(words) for words in texts], totals])
-            known = counts if len(counts) <= KNOWN_WORDS else {}
+            sizes, totals = [], []
+            for part in slices(batch.column("text").to_pylist()):
+                texts = [text.split() for text in part]
+                new = sorted({word for words in texts for word in words}.difference(known))
+                counts = known | dict(zip(new, trie_counts((WORD_START + word for word in new), shared.value)))
+                sizes += map(len, texts)
+                totals += [sum(map(counts.__getitem__, words)) for words in texts]
+                if len(counts) <= KNOWN_WORDS:
+                    known = counts
+            yield record_batch(SCHEMA, [batch.column("doc_id"), sizes, totals])
 
     return id_and_text(docs).mapInArrow(run, "doc_id long, n_words long, n_tokens long")
 

@@ -39,14 +39,30 @@ _ENCODERS: dict[str, TextEncoder] = {}
 def text_encoder(definition: str) -> TextEncoder:
     """One encoder for all tasks of a worker process."""
     if definition not in _ENCODERS:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
 
-        def encode(piece: str) -> bytes:
-            return np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        # a byte-level vocabulary writes each byte of a token as one character
+        sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+        for token, number in tokenizer.get_vocab().items():
+            sizes[number] = len(token)
+
+        def ids(text: str) -> np.ndarray:
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+        def piece_ids(pieces: list[str]) -> list[bytes]:
+            """Encode many pieces as one text, and part the ids where pieces end."""
+            joined = ["".join(pieces[at : at + 200]) for at in range(0, len(pieces), 200)]
+            encoded = tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+            found = np.array([number for text in encoded for number in text.ids], "<u4")
+            ends = np.cumsum([len(piece.encode()) for piece in pieces])
+            cuts = [0, *(np.searchsorted(np.cumsum(sizes[found]), ends) + 1).tolist()]
+            data = found.tobytes()
+            return [data[4 * a : 4 * b] for a, b in zip(cuts, cuts[1:])]
 
         _ENCODERS.clear()
-        _ENCODERS[definition] = TextEncoder(encode)
+        _ENCODERS[definition] = TextEncoder(lambda text: ids(text).tobytes(), piece_ids)
     return _ENCODERS[definition]
 
 
@@ -77,9 +93,9 @@ def write_shards(docs: DataFrame, definition: str, path: str, end_id: int = END_
 
         held = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.ids(batch.column("text").to_pylist())):
                 doc_ids.append(doc_id)
-                texts.append(encoder.text_ids(text.as_py()) + end)
+                texts.append(ids + end)
                 held += len(texts[-1]) // 4
                 if held >= MATRIX_TOKENS:
                     yield matrix()

@@ -83,6 +83,7 @@ class WaveletMatrix:
 
 def build_planes(ids: np.ndarray, levels: int) -> list[bytes]:
     planes = []
+    ids = ids.astype(np.uint16 if levels <= 16 else np.uint32)  # half the memory to move
     for level in reversed(range(levels)):
         bits = (ids >> level & 1).astype(bool)
         planes.append(np.packbits(bits).tobytes())
@@ -92,12 +93,13 @@ def build_planes(ids: np.ndarray, levels: int) -> list[bytes]:
 
 def all_tokens(planes: list[bytes], size: int) -> np.ndarray:
     """The whole sequence, by undoing the partings from the last level up."""
-    ids = np.zeros(size, "<u4")
+    kind = np.uint16 if len(planes) <= 16 else np.uint32
+    ids = np.zeros(size, kind)
     for level, plane in enumerate(reversed(planes)):
         bits = np.unpackbits(np.frombuffer(plane, np.uint8), count=size).astype(bool)
         zeros = size - int(np.count_nonzero(bits))
         above = np.empty_like(ids)
         above[~bits] = ids[:zeros]
-        above[bits] = ids[zeros:] | np.uint32(1 << level)
+        above[bits] = ids[zeros:] | kind(1 << level)
         ids = above
-    return ids
+    return ids.astype("<u4")
