@@ -15,6 +15,9 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # Sums are kept as exact decimals with this many fraction digits, so a mean
 # does not depend on the order in which partitions are combined.
 EXACT = "decimal(38,6)"
+# A double from here on has no cents left, so sums that hold such values are
+# plain doubles; below it an exact sum has room for 10^17 values.
+EXACT_BELOW = 1e15
 
 
 def _col(c: Column | str) -> Column:
@@ -51,8 +54,20 @@ def clean_double(c: Column | str) -> Column:
 
 
 def exact(c: Column | str) -> Column:
-    """A number as an exact decimal, for sums that do not depend on order."""
-    return _col(c).try_cast(EXACT)
+    """A number below ``EXACT_BELOW`` as an exact decimal, else null."""
+    return F.when(F.abs(_col(c)) < EXACT_BELOW, _col(c).try_cast(EXACT))
+
+
+def price_sum(c: Column | str) -> Column:
+    """Aggregate for :func:`price_mean`: the exact sum (null if some value is
+    too large for one) and the plain sum."""
+    fits = F.max(F.abs(_col(c))) < EXACT_BELOW
+    return F.struct(F.when(fits, F.sum(exact(c))).alias("exact"), F.sum(_col(c)).alias("plain"))
+
+
+def price_mean(total: Column, count: Column) -> Column:
+    """Mean from a :func:`price_sum`, rounded half up to two decimals."""
+    return F.coalesce(rounded_mean(total["exact"], count), F.when(count > 0, total["plain"] / count))
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -83,12 +98,13 @@ def rounded_mean(total: Column, count: Column, scale: int = 2, half_even: bool =
 
 
 def floor_mean(total: Column, count: Column) -> Column:
-    """Exact ``floor(total / count)`` as a long; null when ``count`` is 0."""
-    t = total.cast(EXACT)
+    """``floor`` of the mean from a :func:`price_sum`, as text."""
+    t = total["exact"].cast(EXACT)
     n = count.cast("long")
     q = _div(t, n)
     adjust = F.when((t < 0) & (q * n != t), 1).otherwise(0)
-    return F.when(n > 0, q - adjust)
+    large = F.floor(total["plain"] / n).try_cast("decimal(38,0)").cast("string")
+    return F.when(n > 0, F.coalesce((q - adjust).cast("string"), large))
 
 
 def fixed2(c: Column | str) -> Column:
@@ -97,11 +113,17 @@ def fixed2(c: Column | str) -> Column:
 
 
 def shortest_text(c: Column | str) -> Column:
-    """Shortest decimal text of a double with at least one fraction digit.
+    """Shortest decimal text that reads back as the same double.
 
-    ``16700.0`` stays ``16700.0`` and ``484.62`` stays ``484.62``; unlike a
-    plain cast to string, large values are never written in E notation.
+    It has at least one fraction digit and no exponent: ``16700.0``,
+    ``484.62``, ``0.00000000001``.
     """
-    plain = _col(c).cast("decimal(38,10)").cast("string")
-    trimmed = F.regexp_replace(plain, r"0+$", "")
-    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+    text = _col(c).cast("string")
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.0?$|\.", "")
+    power = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    whole = F.concat(F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0")), F.lit("."))
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(whole, F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    expanded = F.concat(F.when(text.startswith("-"), "-").otherwise(""), F.when(power > 0, large).otherwise(small))
+    return F.when(text.contains("E"), expanded).otherwise(text)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.functions.numbers import clean_double, exact, rounded_mean
+from lotwise.functions.numbers import clean_double, price_mean, price_sum
 from lotwise.functions.text import strip_ws
 from lotwise.session import shared_root
 
@@ -35,7 +35,7 @@ def price_aggregates(price: str = "price", year: str | None = "year") -> list[Co
         F.count(F.lit(1)).alias("car_count"),
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
-        F.sum(exact(price)).alias("price_total"),
+        price_sum(price).alias("price_total"),
         F.count(price).alias("price_count"),
     ]
     if year is not None:
@@ -50,7 +50,7 @@ def finish_price_stats(df: DataFrame, keys: list[str], with_years: bool = True)
         "car_count",
         "min_price",
         "max_price",
-        rounded_mean(F.col("price_total"), F.col("price_count")).alias("avg_price"),
+        price_mean(F.col("price_total"), F.col("price_count")).alias("avg_price"),
     ]
     if with_years:
         cols.append("years_present")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.numbers import exact, parse_decimal, parse_int, rounded_mean
+from lotwise.functions.numbers import exact, parse_decimal, parse_int, price_mean, price_sum, rounded_mean
 from lotwise.functions.text import strip_ws
 from lotwise.operators.cleaning import latest_snapshot
 from lotwise.operators.segments import SEGMENT_KEYS, segment_rows
@@ -43,7 +43,9 @@ def listing_price_changes(raw: DataFrame) -> DataFrame:
         "latest_scraped_at",
         "first_price",
         "latest_price",
-        (exact("latest_price") - exact("first_price")).cast("double").alias("price_change"),
+        F.coalesce(
+            (exact("latest_price") - exact("first_price")).cast("double"), F.col("latest_price") - F.col("first_price")
+        ).alias("price_change"),
     )
 
 
@@ -54,14 +56,24 @@ def segment_price_stats(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("num_auto"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.sum(exact("price")).alias("_total"),
+        price_sum("price").alias("_total"),
     )
     return agg.select(
         *SEGMENT_KEYS,
         "num_auto",
         "min_price",
         "max_price",
-        rounded_mean(F.col("_total"), F.col("num_auto")).alias("avg_price"),
+        price_mean(F.col("_total"), F.col("num_auto")).alias("avg_price"),
+    )
+
+
+def segment_price_median(rows: DataFrame) -> DataFrame:
+    """Per (city, year, band): listings and the exact median price.
+
+    A segment's state is its distinct prices with their counts, merged map-side.
+    """
+    return segment_rows(rows, extra=("price",)).groupBy(*SEGMENT_KEYS).agg(
+        F.count(F.lit(1)).alias("num_auto"), F.percentile("price", 0.5).alias("median_price")
     )
 
 
@@ -145,3 +157,7 @@ SELECT make_name, model_name, count(*)::BIGINT AS listings,
        {half_up_mean('(sum(days)::HUGEINT * 1000000)', 'count(days)')} AS avg_days
 FROM m GROUP BY make_name, model_name
 """
+
+
+def segment_price_median_at(spark: SparkSession, folder: str) -> DataFrame:
+    return segment_price_median(read_table(spark, folder, "market_rows"))

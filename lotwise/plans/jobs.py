@@ -20,12 +20,14 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.functions.bands import price_band
+from lotwise.functions.numbers import parse_decimal, parse_int
 from lotwise.operators import cleaning
 from lotwise.operators.model_stats import make_catalog
 from lotwise.plans import lines as line_plans
 from lotwise.plans.reports import REPORT_COLUMNS, SQL, market_segment_report
 from lotwise.sinks import writers
-from lotwise.sources import csv_text, listing_lines
+from lotwise.sources import csv_text, files, listing_lines
 from lotwise.sources.csv_text import MARKET_COLUMNS
 
 log = logging.getLogger("lotwise.jobs")
@@ -49,43 +51,23 @@ def _is_table(path: str) -> bool:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines with ``line_id``, ``file_name`` and ``value``.
-
-    For text files the id comes from ``monotonically_increasing_id``: the
-    splits of one file are read in offset order and numbered by partition,
-    so ids increase along each file, which is all that record assembly and
-    header detection need.
-    """
+    """Text lines with ``line_id``, ``file_name`` and ``value``."""
     if _is_table(path):
         return spark.read.parquet(path).select("line_id", "file_name", "value")
-    raw = spark.read.option("lineSep", "\n").text(path)
-    return raw.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.input_file_name().alias("file_name"),
-        F.col("value"),
-    )
+    return files.scan_text_lines(spark, path)
 
 
-def read_price_input(spark: SparkSession, path: str) -> DataFrame:
+def read_price_input(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Job 1 input by column name: a table, or CSV files with a header.
 
-    CSV columns are matched by their header names, in any order, read as
-    text and then cast, so a file with extra or reordered columns works.
+    CSV columns may come in any order, with others between them. Their text is
+    parsed strictly; NaN is a price, as in the table.
     """
     if _is_table(path):
-        df = spark.read.parquet(path)
-        return df.select("make_name", "model_name", "price", "year")
-    df = (
-        spark.read.options(header="true", escape='"', multiLine="true")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
-    return df.select(
-        "make_name",
-        "model_name",
-        F.col("price").try_cast("double").alias("price"),
-        F.col("year").try_cast("int").alias("year"),
+        return spark.read.parquet(path).select("make_name", "model_name", "price", "year")
+    price = F.when(F.col("price") == "NaN", F.lit(float("nan"))).otherwise(parse_decimal("price"))
+    return files.scan_csv_strings(spark, path, multiline).select(
+        "make_name", "model_name", price.alias("price"), parse_int("year").alias("year")
     )
 
 
@@ -139,8 +121,6 @@ def model_stats_mr_job(spark: SparkSession, input_path: str, output_path: str) -
 
 
 def _parse_market_strings(strings: DataFrame) -> DataFrame:
-    from lotwise.functions.numbers import parse_decimal, parse_int
-
     return strings.select(
         "city",
         parse_int("year").alias("year"),
@@ -155,14 +135,7 @@ def read_market_strings(spark: SparkSession, path: str) -> DataFrame:
     """Job 2 CSV by header with every field as text, one record per line."""
     if _is_table(path):
         return csv_text.scan_csv_strings(read_lines(spark, path))
-    schema = ", ".join(f"{c} STRING" for c in MARKET_COLUMNS)
-    return (
-        spark.read.options(header="true", escape='"', lineSep="\n")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .schema(schema)
-        .csv(path)
-    )
+    return files.scan_csv_strings(spark, path).select(*MARKET_COLUMNS)
 
 
 def market_report_job(
@@ -215,6 +188,17 @@ def market_report_mr_job(
     return writers.read_text(spark, output_path)
 
 
+def market_sql_job(spark: SparkSession, input_path: str, output_path: str, statement: str) -> DataFrame:
+    """A user's own SQL over the listings, known as ``cars``, written as CSV.
+
+    ``cars`` has the input's columns and ``fascia``, the price band.
+    """
+    cars = spark.read.parquet(input_path).withColumn("fascia", price_band("price"))
+    result = files.sql_over_view(cars, "cars", statement)
+    writers.write_csv(result, output_path)
+    return writers.read_csv(spark, output_path, result.schema)
+
+
 # --------------------------------------------------------------- cleaning
 
 

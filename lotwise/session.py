@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -37,15 +38,16 @@ _FALLBACK_ROOTS: dict[int, str] = {}
 def shared_root(spark: SparkSession) -> str:
     """The folder all executors share for outputs and checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session names
-    none (a local run or a test) does this pick one fresh local folder per
-    Spark context and register it, so the same code works on a laptop and on
-    a cluster.
+    It is the cluster's ``spark.checkpoint.dir``. A local session that names
+    none gets one fresh local folder; on a cluster each executor would write to
+    its own disk, so there a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         key = id(spark.sparkContext)
         if key not in _FALLBACK_ROOTS:
             _FALLBACK_ROOTS[key] = tempfile.mkdtemp(prefix="lotwise-")

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructType
 
 # Marks a quoted empty field while reading, so it can be told apart from an
 # unquoted empty field (null); it is turned back into "" right after.
-_EMPTY_MARK = "\u0000empty\u0000"
+EMPTY_MARK = "\u0000empty\u0000"
 
 _CSV_WRITE = {
     "header": "true",
@@ -32,7 +32,7 @@ _CSV_READ = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": _EMPTY_MARK,
+    "emptyValue": EMPTY_MARK,
     "mode": "FAILFAST",
 }
 
@@ -45,17 +45,16 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what :func:`write_csv` wrote, with the given schema.
 
-    Quoted fields may span lines, so files are read whole; this reader is
-    for job outputs, which are small next to the inputs.
+    Quoted fields may span lines, so each file is read whole by one task; as
+    Spark wrote the files, there are as many as tasks that wrote them.
     """
-    df = spark.read.options(**_CSV_READ).schema(schema).csv(path)
-    cols = []
-    for field in df.schema.fields:
-        c = F.col(field.name)
-        if isinstance(field.dataType, StringType):
-            c = F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c)
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
+    return restore_empty(spark.read.options(**_CSV_READ).schema(schema).csv(path))
+
+
+def restore_empty(df: DataFrame) -> DataFrame:
+    """Turn the mark of quoted empty fields back into empty text."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({name: F.when(df[name] == EMPTY_MARK, "").otherwise(df[name]) for name in texts})
 
 
 def write_json(df: DataFrame, path: str) -> None:

@@ -20,6 +20,11 @@ CSV_FIELD_PATTERN = r'(?:^|(?<=,))((?:"[^"]*+(?:""[^"]*+)*+"?)?[^,]*+)'
 # Splits a raw field into its quoted content and any trailing text.
 QUOTED_FIELD_PATTERN = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'
 
+# A raw field whose quote is still open at the end of the line.
+OPEN_FIELD_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+$'
+# Lines of a file whose records are assembled in one task.
+BLOCK_LINES = 20_000
+
 PRICE_HEADER = "make_name,model_name,price,year"
 MARKET_HEADER = "city,year,price,model_name,daysonmarket,description"
 MARKET_COLUMNS = ["city", "year", "price", "model_name", "daysonmarket", "description"]
@@ -35,6 +40,20 @@ def _unquote(raw: Column, empty_as_null: bool) -> Column:
     return F.when(raw.startswith('"'), quoted).otherwise(plain)
 
 
+def _raw_fields(line: Column) -> Column:
+    """Fields with their quotes. Text after an open quote is one field, also if
+    it ends in a comma, where the pattern finds an empty one more."""
+    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
+    swallowed = (F.element_at(raw, -1) == "") & F.try_element_at(raw, F.lit(-2)).rlike(OPEN_FIELD_PATTERN)
+    return F.when(F.coalesce(swallowed, F.lit(False)), F.slice(raw, 1, F.size(raw) - 1)).otherwise(raw)
+
+
+def ends_open(line: Column) -> Column:
+    """Whether a line, read from outside quotes, ends inside a quoted field."""
+    last = F.try_element_at(_raw_fields(line), F.lit(-1))
+    return F.coalesce(line.contains('"') & last.rlike(OPEN_FIELD_PATTERN), F.lit(False))
+
+
 def csv_fields(line: Column | str, empty_as_null: bool = False) -> Column:
     """Fields of one CSV record held in a string.
 
@@ -44,8 +63,7 @@ def csv_fields(line: Column | str, empty_as_null: bool = False) -> Column:
     empty field stays the empty string. An empty string has no fields.
     """
     c = F.col(line) if isinstance(line, str) else line
-    raw = F.regexp_extract_all(c, F.lit(CSV_FIELD_PATTERN), 1)
-    fields = F.transform(raw, lambda f: _unquote(f, empty_as_null))
+    fields = F.transform(_raw_fields(c), lambda f: _unquote(f, empty_as_null))
     return F.when(c == "", F.array().cast("array<string>")).otherwise(fields)
 
 
@@ -74,50 +92,88 @@ def is_blank(value: Column) -> Column:
     return (value == "") | (value == "\r")
 
 
+def _quote_states(lines: DataFrame) -> DataFrame:
+    """Adds ``block``, and ``fixed`` and ``flips``: what a block's earlier lines do.
+
+    A line leads from either state, outside or inside quotes, to a state of its
+    own. If both lead to one, the state is known whatever came before;
+    otherwise the line keeps the state or flips it. So within a block the state
+    before a line is the last known one (``fixed``, null if there is none),
+    changed if the number of flips since is odd.
+    """
+    within = Window.partitionBy("file_name", "block").orderBy("line_id")
+    outside, inside = ends_open(F.col("value")), ends_open(F.concat(F.lit('"'), F.col("value")))
+    led = lines.withColumn("block", F.floor(F.col("line_id") / BLOCK_LINES)).select(
+        "file_name", "block", "line_id", "value", outside.alias("outside"), inside.alias("inside")
+    )
+    upto = within.rowsBetween(Window.unboundedPreceding, 0)
+    flips = F.sum(F.when(F.col("outside") & ~F.col("inside"), 1).otherwise(0)).over(upto)
+    counted = led.withColumn("all_flips", flips)
+    known = F.when(F.col("outside") == F.col("inside"), F.struct("outside", "all_flips"))
+    return (
+        counted.withColumn("known", F.last(known, ignorenulls=True).over(upto))
+        .withColumn("fixed", F.col("known.outside").cast("int"))
+        .withColumn("flips", F.col("all_flips") - F.coalesce("known.all_flips", F.lit(0)))
+    )
+
+
+def _block_states(lines: DataFrame) -> DataFrame:
+    """State before the first line of every block; one small row per block."""
+    ends = lines.groupBy("file_name", "block").agg(
+        F.max_by(F.struct("fixed", "flips"), "line_id").alias("end"), F.min("line_id").alias("first")
+    )
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
+    flips = F.sum("end.flips").over(upto)
+    summed = ends.withColumn("all_flips", flips)
+    known = F.when(F.col("end.fixed").isNotNull(), F.struct(F.col("end.fixed"), F.col("end.flips"), "all_flips"))
+    last = summed.withColumn("known", F.last(known, ignorenulls=True).over(before))
+    so_far = F.coalesce(F.lag("all_flips").over(Window.partitionBy("file_name").orderBy("block")), F.lit(0))
+    since = so_far - F.coalesce(F.col("known.all_flips") - F.col("known.flips"), F.lit(0))
+    return last.select(
+        "file_name",
+        "block",
+        ((F.coalesce("known.fixed", F.lit(0)) + since) % 2).alias("open"),
+        F.min("first").over(Window.partitionBy("file_name")).alias("file_start"),
+    )
+
+
 def records_from_lines(lines: DataFrame) -> DataFrame:
     """Glue physical lines into CSV records whose quoted fields may span lines.
 
-    A record starts at a line where no quote is left open by the lines before
-    it in the same file: the number of ``"`` characters seen so far is even,
-    because quotes only open, close or double inside a quoted field. Lines of
+    A quote opens a field only at the field's start; elsewhere it is ordinary
+    text. A record starts at every line before which no quote is open. Lines of
     one record are joined with a newline in line order; a quote still open at
     the end of a file closes there. Returns ``file_name``, ``record_id`` (the
     line id of its first line), ``first_line`` (whether it starts the file)
     and ``value``.
 
-    The running quote count is a per-file window, so a file is read in one
-    task, as with any reader of multi-line CSV.
+    Files are solved in blocks of lines, in parallel: each block is worked out
+    for both states it may begin in, and one small row per block settles which
+    it was, and where a record that runs on from earlier blocks began.
     """
-    by_file = Window.partitionBy("file_name").orderBy("line_id")
-    quotes = F.length(F.col("value")) - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
-    marked = lines.select(
-        "file_name",
-        "line_id",
-        "value",
-        (F.sum(quotes % 2).over(by_file.rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("open_before"),
-        F.row_number().over(by_file).alias("pos"),
-    )
-    starts = marked.withColumn(
-        "starts", F.coalesce(F.col("open_before"), F.lit(0)) % 2 == 0
-    ).withColumn(
-        "record_id",
-        F.max(F.when(F.col("starts"), F.col("line_id"))).over(
-            by_file.rowsBetween(Window.unboundedPreceding, 0)
-        ),
-    )
-    records = starts.groupBy("file_name", "record_id").agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("line_id", "value"))),
-                lambda x: x["value"],
-            ),
-            "\n",
-        ).alias("value"),
-        (F.min("pos") == 1).alias("first_line"),
-        F.count("*").alias("n_lines"),
+    states = _quote_states(lines)
+    within = Window.partitionBy("file_name", "block").orderBy("line_id")
+    after = (F.coalesce("fixed", "open") + F.col("flips")) % 2
+    read = states.join(_block_states(states), ["file_name", "block"]).withColumn("after", after)
+    starts = F.coalesce(F.lag("after").over(within), F.col("open")) == 0
+    marked = read.withColumn("start", F.when(starts, F.col("line_id")))
+    carried = marked.groupBy("file_name", "block").agg(F.max("start").alias("last_start"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = carried.select("file_name", "block", F.max("last_start").over(before).alias("carried"))
+    latest = F.max("start").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    placed = marked.withColumn("latest", latest).join(carried, ["file_name", "block"])
+    return (
+        placed.withColumn("record_id", F.coalesce("latest", "carried"))
+        .groupBy("file_name", "record_id")
+        .agg(
+            F.array_join(
+                F.transform(F.array_sort(F.collect_list(F.struct("line_id", "value"))), lambda x: x["value"]), "\n"
+            ).alias("value"),
+            (F.min("line_id") == F.min("file_start")).alias("first_line"),
+            F.count("*").alias("n_lines"),
+        )
     )
-    return records
 
 
 def _string_row(fields: Column, names: list[str]) -> list[Column]:

@@ -7,10 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Word lists are small fixed vocabularies; a list larger than this is refused
-# rather than shipped to every task as a literal.
-MAX_WORD_LIST = 100_000
-
 STOP_SQL = "stop_sql"
 STOP_MR = "stop_mr"
 NA_TOKEN = "na_token"
@@ -28,17 +24,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def word_list(spark: SparkSession, folder: str, list_name: str) -> list[str]:
     """The words of one list in the ``word_lists`` table.
 
-    The list becomes a literal set inside the plan (a hash lookup per word).
-    Its size is checked before it is fetched, so an unexpectedly large table
-    fails fast instead of flooding the driver.
+    The list becomes a literal set inside the plan, a hash lookup per word. It
+    is a fixed vocabulary that does not grow with the listings.
     """
-    words = (
-        read_table(spark, folder, "word_lists")
-        .where(F.col("list_name") == list_name)
-        .select("word")
-        .distinct()
-    )
-    rows = words.limit(MAX_WORD_LIST + 1).collect()
-    if len(rows) > MAX_WORD_LIST:
-        raise ValueError(f"word list {list_name!r} has more than {MAX_WORD_LIST} words")
-    return sorted(r["word"] for r in rows if r["word"] is not None)
+    words = read_table(spark, folder, "word_lists").where(F.col("list_name") == list_name)
+    return sorted(r["word"] for r in words.select("word").distinct().collect() if r["word"] is not None)

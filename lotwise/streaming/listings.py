@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotwise.functions.bands import price_band
-from lotwise.functions.numbers import clean_double, exact, parse_decimal, parse_int, rounded_mean
+from lotwise.functions.numbers import clean_double, parse_decimal, parse_int, price_sum, rounded_mean
 from lotwise.functions.text import long_words, not_stopword, strip_ws
 from lotwise.operators.cleaning import latest_snapshot
 from lotwise.operators.model_stats import finish_price_stats, price_aggregates
@@ -34,7 +34,7 @@ DAY_MICROS = 86_400_000_000
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = 1
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = 1000
 ) -> DataFrame:
     """New Parquet files under ``path`` as a stream, oldest file first."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
@@ -212,43 +212,29 @@ def stream_listing_snapshot(
 # --------------------------------------------------- daily new listings
 
 
-def daily_listing_state(listings: DataFrame, lateness: str = "31 days") -> DataFrame:
-    """Per (UTC day, listing): scrapes so far, with an event-time watermark.
-
-    Rows may arrive up to ``lateness`` behind the newest event time and still
-    count in their own day; state for older days is dropped.
-    """
-    return (
-        listings.withWatermark("scraped_at", lateness)
-        .groupBy(F.window("scraped_at", "1 day").alias("day"), "listing_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-
 def stream_daily_new_listings(
     spark: SparkSession, source: str, schema: StructType, output: str, checkpoint: str
 ) -> DataFrame:
-    """Daily scrape and distinct-listing counts by event time."""
+    """Daily scrape and distinct-listing counts by event time.
+
+    Each batch writes its own counts per (UTC day, listing) as one epoch, and
+    the result sums the epochs. Nothing waits for a watermark, so a row counts
+    in its own day however late it comes, and a replayed batch replaces its
+    epoch.
+    """
     out = VersionedOutput(output, keep_all=True)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        day = F.date_from_unix_date(
-            F.floor(F.unix_micros(F.col("day.start")) / F.lit(DAY_MICROS)).cast("int")
-        )
-        updates = batch.select(
-            day.alias("scrape_day"), "listing_id", "n", F.lit(epoch).alias("epoch")
-        )
-        out.write(updates, epoch)
-
-    state = daily_listing_state(read_stream(spark, source, schema))
-    _run(state.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
-    # Updates carry the running count of each (day, listing); keep the newest.
+        day = F.date_from_unix_date(F.floor(F.unix_micros("scraped_at") / F.lit(DAY_MICROS)).cast("int"))
+        counts = batch.groupBy(day.alias("scrape_day"), "listing_id").agg(F.count(F.lit(1)).alias("n"))
+        out.write(counts, epoch)
+
+    _run(read_stream(spark, source, schema).writeStream.foreachBatch(publish), checkpoint)
     epochs = out.epochs(spark)
     if not epochs:
         raise RuntimeError(f"no complete output under {out.root}")
-    updates = spark.read.parquet(*[p for _, p in epochs])
-    final = updates.groupBy("scrape_day", "listing_id").agg(F.max_by("n", "epoch").alias("n"))
-    return final.groupBy("scrape_day").agg(
+    counts = spark.read.parquet(*[p for _, p in epochs]).groupBy("scrape_day", "listing_id").agg(F.sum("n").alias("n"))
+    return counts.groupBy("scrape_day").agg(
         F.sum("n").cast("long").alias("row_count"),
         F.count(F.lit(1)).cast("long").alias("listing_count"),
     )
@@ -267,7 +253,7 @@ def stream_model_stats_lines(
         F.count(F.lit(1)).alias("n"),
         F.min("price").alias("lo"),
         F.max("price").alias("hi"),
-        F.sum(exact("price")).alias("total"),
+        price_sum("price").alias("total"),
         F.array_sort(F.collect_set("year")).alias("years"),
     )
     out = VersionedOutput(output)

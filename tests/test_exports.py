@@ -70,7 +70,7 @@ def test_make_catalog_job_reads_csv_by_header(spark):
     folder = tempfile.mkdtemp(prefix="lotwise-in-")
     src = os.path.join(folder, "prices.csv")
     with open(src, "w") as fh:
-        fh.write("year,price,model_name,make_name\n2019,23141.0,Renegade,Jeep\n2020,10.5,X,Jeep\n")
+        fh.write("year,price,model_name,make_name\n2019,18250.0,Nara,Velto\n2020,10.5,X,Velto\n")
     for fmt in ["json", "parquet", "csv"]:
         out = fresh(f"catalog-{fmt}")
         got = jobs.make_catalog_job(spark, src, out, fmt)

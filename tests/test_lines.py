@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import csv
+import os
 import re
 from collections import Counter
+from random import Random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from lotwise.plans import lines as L
 from lotwise.sources import csv_text
@@ -179,36 +183,44 @@ def test_csv_scan_strings(spark, folder_name):
     assert got == want
 
 
-def _records(lines):
-    out, cur, open_ = [], None, False
-    for value in lines:
-        if cur is None:
-            cur = value
-        else:
-            cur = cur + "\n" + value
-        open_ = (open_ + value.count('"')) % 2 == 1
-        if not open_:
-            out.append(cur)
-            cur = None
-    if cur is not None:
-        out.append(cur)
-    return out
+def read_with_csv_module(lines):
+    """Records of one file by Python's own reader, which has the same rules.
 
+    It would end a record at a carriage return, so that is hidden from it. It
+    also keeps the last newline of a quote left open at the end of the file.
+    """
+    rows = list(csv.reader(line.replace("\r", "\x01") + "\n" for line in lines))
+    if rows and rows[-1]:
+        rows[-1][-1] = rows[-1][-1].removesuffix("\n")
+    texts = [[field.replace("\x01", "\r") or None for field in row] for row in rows]
+    return Counter(tuple((row + [None] * 6)[:6]) for row in texts[1:] if row and row != ["\r"])
 
-@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_csv_scan_multiline(spark, folder_name):
-    import os
 
+def without_empty(df):
+    """Rows with empty text as null, since the csv module has no null."""
+    return Counter(tuple(value or None for value in row) for row in df.collect())
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_csv_scan_multiline(spark, folder_name):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
-    want = Counter()
-    for lines in _files(folder).values():
-        for rec in _records(lines)[1:]:
-            if rec in ("", "\r"):
-                continue
-            f = csv_split(rec, empty_as_null=True)
-            want[tuple((f + [None] * 6)[:6])] += 1
-    got = Counter(tuple(r) for r in L.csv_scan_multiline_at(spark, folder).collect())
-    assert got == want
+    want = sum((read_with_csv_module(lines) for lines in _files(folder).values()), Counter())
+    assert without_empty(L.csv_scan_multiline_at(spark, folder)) == want
+
+
+def test_records_across_blocks_of_lines(spark, monkeypatch):
+    # random made-up lines, most of them with stray or open quotes
+    monkeypatch.setattr(csv_text, "BLOCK_LINES", 3)
+    random = Random(4)
+    lines = ["".join(random.choices('"",ab', k=random.randint(0, 7))) for _ in range(400)]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, value string").withColumn("file_name", F.lit("f"))
+    want = read_with_csv_module(lines)
+    assert without_empty(csv_text.scan_csv_multiline(df)) == want
+
+
+def test_open_quote_that_ends_in_a_comma_is_one_field(spark):
+    df = spark.createDataFrame([('a,b,c,d,"text,',)], "value string")
+    assert df.select(csv_text.csv_fields("value")).first()[0] == ["a", "b", "c", "d", "text,"]
 
 
 def test_header_line_removal(spark, sf01):

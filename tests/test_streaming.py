@@ -60,3 +60,16 @@ def test_model_stats_stream_counts_each_row_once(spark):
         4, 100.0, 300.5, 166.83
     )
     assert got["years_present"] == [2020]
+
+
+def test_daily_counts_keep_rows_that_come_months_late(spark):
+    root = tempfile.mkdtemp(prefix="lotwise-stream-")
+    landing, out, ckpt = (os.path.join(root, p) for p in ("landing", "out", "ckpt"))
+    schema = spark.createDataFrame([], RAW_SCHEMA).schema
+    late = advert(1, "100", 10)
+    append(spark, landing, [(*late[:-1], dt.datetime(2026, 8, 30)), late])
+    listings.stream_daily_new_listings(spark, landing, schema, out, ckpt)
+    append(spark, landing, [late, advert(2, "200", 10)])
+    got = listings.stream_daily_new_listings(spark, landing, schema, out, ckpt)
+    counts = {str(r["scrape_day"]): (r["row_count"], r["listing_count"]) for r in got.collect()}
+    assert counts == {"2026-08-30": (1, 1), "2026-03-10": (3, 2)}
