@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -50,20 +52,19 @@ class RankQueue:
         self.groups[rank >> 12] |= 1 << (rank >> 6 & 63)
         self.top |= 1 << (rank >> 12)
 
-    def pop(self) -> tuple[int, int]:
+    def first(self) -> int:
+        """The lowest rank with positions; there must be one."""
         group = (self.top & -self.top).bit_length() - 1
         word = group << 6 | (self.groups[group] & -self.groups[group]).bit_length() - 1
-        rank = word << 6 | (self.words[word] & -self.words[word]).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.words[word] &= self.words[word] - 1
-            if not self.words[word]:
-                self.groups[group] &= self.groups[group] - 1
-                if not self.groups[group]:
-                    self.top &= self.top - 1
-        return rank, position
+        return word << 6 | (self.words[word] & -self.words[word]).bit_length() - 1
+
+    def close(self, rank: int) -> None:
+        """Unmark a rank whose bucket has run empty."""
+        self.words[rank >> 6] ^= 1 << (rank & 63)
+        if not self.words[rank >> 6]:
+            self.groups[rank >> 12] ^= 1 << (rank >> 6 & 63)
+            if not self.groups[rank >> 12]:
+                self.top ^= 1 << (rank >> 12)
 
 
 class ByteBpe:
@@ -75,46 +76,65 @@ class ByteBpe:
         self.queue = RankQueue(max(ranks.values()) + 1)
         self.split = regex.compile(SPLIT)
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Ids of one pre-token."""
-        whole = self.ranks.get(piece)
-        if whole is not None:
-            return [whole]
-        size, ranks, queue = len(piece), self.ranks, self.queue
+    def merge(self, pieces: list[bytes]) -> list[list[int]]:
+        """Ids of each pre-token.
+
+        All are merged in one list, in which no pair reaches over a border, so
+        the queue is asked once for many merges of the same rank.
+        """
+        text, queue, rank_of, longest = b"".join(pieces), self.queue, self.ranks.get, self.longest
+        size = len(text)
+        borders = bytearray(size + 1)
+        borders[size] = 1
+        start = 0
+        for piece in pieces:
+            borders[start] = 1
+            start += len(piece)
         # after[i] is where the part at i ends; before[i] where its left neighbour starts
-        after, before = list(range(1, size + 1)), list(range(-1, size))
-        pair: list[int | None] = [None] * size
-
-        def rate(at: int) -> None:
-            """Set the rank of the part at ``at`` merged with its right neighbour."""
-            middle = after[at]
-            end = after[middle] if middle < size else 0
-            pair[at] = ranks.get(piece[at:end]) if 0 < end <= at + self.longest else None
-            if pair[at] is not None:
-                queue.push(pair[at], at)
-
+        after, before, pair = list(range(1, size + 1)), list(range(-1, size)), [-1] * size
         for at in range(size - 1):
-            rate(at)
+            if not borders[at + 1] and (rank := rank_of(text[at : at + 2], -1)) >= 0:
+                pair[at] = rank
+                queue.push(rank, at)
         while queue.top:
-            rank, at = queue.pop()
-            if pair[at] != rank:
-                continue
-            middle = after[at]
-            after[at], pair[middle] = after[middle], None
-            if after[at] < size:
-                before[after[at]] = at
-            rate(at)
-            if before[at] >= 0:
-                rate(before[at])
-        ids, at = [], 0
-        while at < size:
-            ids.append(ranks[piece[at : after[at]]])
-            at = after[at]
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        ids = [i for piece in self.split.findall(text) for i in self.merge(piece.encode())]
-        return np.array(ids, "<u4").tobytes()
+            rank = queue.first()
+            bucket, lower = queue.buckets[rank], False
+            while bucket and not lower:
+                at = heappop(bucket)
+                if pair[at] != rank:
+                    continue
+                middle = after[at]
+                end = after[at] = after[middle]
+                before[end], pair[middle], pair[at] = at, -1, -1
+                if not borders[end] and after[end] - at <= longest:
+                    new = pair[at] = rank_of(text[at : after[end]], -1)
+                    if new >= 0:
+                        queue.push(new, at)
+                        lower = new < rank
+                if not borders[at]:
+                    left = before[at]
+                    new = pair[left] = rank_of(text[left:end], -1) if end - left <= longest else -1
+                    if new >= 0:
+                        queue.push(new, left)
+                        lower = lower or new < rank
+            if not bucket:
+                queue.close(rank)
+        found, at = [], 0
+        for piece in pieces:
+            ids, end = [], at + len(piece)
+            while at < end:
+                ids.append(self.ranks[text[at : after[at]]])
+                at = after[at]
+            found.append(ids)
+        return found
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, four bytes an id. Pre-tokens that are tokens need no merging."""
+        cut = [[piece.encode() for piece in self.split.findall(text)] for text in texts]
+        ids = {piece: [self.ranks[piece]] if piece in self.ranks else None for pieces in cut for piece in pieces}
+        new = [piece for piece, known in ids.items() if known is None]
+        ids.update(zip(new, self.merge(new)))
+        return [array("I", chain.from_iterable(map(ids.__getitem__, pieces))).tobytes() for pieces in cut]
 
 
 def read_ranks(path: str) -> bytes:
@@ -131,7 +151,7 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
 def text_encoder(data: bytes) -> TextEncoder:
     """One encoder for all tasks of a worker process."""
     encode = ByteBpe(parse_ranks(data)).encode
-    return TextEncoder(encode, lambda pieces: list(map(encode, pieces)))
+    return TextEncoder(lambda text: encode([text])[0], encode)
 
 
 def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:

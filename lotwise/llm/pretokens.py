@@ -15,7 +15,7 @@ from lotwise.llm.texts import slices
 # Python's white space holds every character that the tokenizers' patterns
 # treat as such, so no cut falls inside a run of white space.
 CUT = re.compile(r" (?=\S)")
-CACHED_PIECES = 300_000
+CACHED_PIECES = 150_000
 
 
 class TextEncoder:
