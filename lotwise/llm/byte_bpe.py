@@ -16,7 +16,6 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -34,7 +33,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 class RankQueue:
-    """Positions in order of rank, then of position."""
+    """Positions by rank, the lowest rank first."""
 
     def __init__(self, ranks: int):
         self.buckets: dict[int, list[int]] = {}
@@ -42,29 +41,30 @@ class RankQueue:
         self.groups = [0] * ((ranks >> 12) + 1)
         self.top = 0
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
+    def open(self, rank: int, positions: list[int]) -> None:
+        """Give a rank that has no bucket one with these positions."""
+        self.buckets[rank] = positions
         self.words[rank >> 6] |= 1 << (rank & 63)
         self.groups[rank >> 12] |= 1 << (rank >> 6 & 63)
         self.top |= 1 << (rank >> 12)
 
-    def first(self) -> int:
-        """The lowest rank with positions; there must be one."""
+    def push(self, rank: int, position: int) -> None:
+        if rank in self.buckets:
+            self.buckets[rank].append(position)
+        else:
+            self.open(rank, [position])
+
+    def take(self) -> tuple[int, list[int]]:
+        """The lowest rank with its positions in order; there must be one."""
         group = (self.top & -self.top).bit_length() - 1
         word = group << 6 | (self.groups[group] & -self.groups[group]).bit_length() - 1
-        return word << 6 | (self.words[word] & -self.words[word]).bit_length() - 1
-
-    def close(self, rank: int) -> None:
-        """Unmark a rank whose bucket has run empty."""
-        self.words[rank >> 6] ^= 1 << (rank & 63)
-        if not self.words[rank >> 6]:
-            self.groups[rank >> 12] ^= 1 << (rank >> 6 & 63)
-            if not self.groups[rank >> 12]:
-                self.top ^= 1 << (rank >> 12)
+        rank = word << 6 | (self.words[word] & -self.words[word]).bit_length() - 1
+        self.words[word] ^= 1 << (rank & 63)
+        if not self.words[word]:
+            self.groups[group] ^= 1 << (word & 63)
+            if not self.groups[group]:
+                self.top ^= 1 << group
+        return rank, sorted(self.buckets.pop(rank))
 
 
 class ByteBpe:
@@ -75,6 +75,22 @@ class ByteBpe:
         self.longest = max(map(len, ranks))
         self.queue = RankQueue(max(ranks.values()) + 1)
         self.split = regex.compile(SPLIT)
+        self.byte_pairs = np.full(1 << 16, -1)
+        for token, rank in ranks.items():
+            if len(token) == 2:
+                self.byte_pairs[token[0] << 8 | token[1]] = rank
+
+    def _first_pairs(self, text: bytes, borders: np.ndarray) -> list[int]:
+        """Rank of the byte pair at each position, or -1; the queue gets them all."""
+        codes = np.frombuffer(text, np.uint8).astype(np.int64)
+        ranks = np.append(self.byte_pairs[codes[:-1] << 8 | codes[1:]], -1)
+        ranks[borders[1:]] = -1
+        order = np.argsort(ranks, kind="stable")
+        order = order[np.searchsorted(ranks[order], 0) :]
+        for positions in np.split(order, np.flatnonzero(np.diff(ranks[order])) + 1):
+            if len(positions):
+                self.queue.open(int(ranks[positions[0]]), positions.tolist())
+        return ranks.tolist()
 
     def merge(self, pieces: list[bytes]) -> list[list[int]]:
         """Ids of each pre-token.
@@ -82,27 +98,21 @@ class ByteBpe:
         All are merged in one list, in which no pair reaches over a border, so
         the queue is asked once for many merges of the same rank.
         """
+        if not pieces:
+            return []
         text, queue, rank_of, longest = b"".join(pieces), self.queue, self.ranks.get, self.longest
         size = len(text)
-        borders = bytearray(size + 1)
-        borders[size] = 1
-        start = 0
-        for piece in pieces:
-            borders[start] = 1
-            start += len(piece)
+        starts = np.zeros(size + 1, bool)
+        starts[np.cumsum([0, *map(len, pieces)])] = True
+        pair, borders = self._first_pairs(text, starts), starts.tobytes()
         # after[i] is where the part at i ends; before[i] where its left neighbour starts
-        after, before, pair = list(range(1, size + 1)), list(range(-1, size)), [-1] * size
-        for at in range(size - 1):
-            if not borders[at + 1] and (rank := rank_of(text[at : at + 2], -1)) >= 0:
-                pair[at] = rank
-                queue.push(rank, at)
+        after, before = list(range(1, size + 1)), list(range(-1, size))
         while queue.top:
-            rank = queue.first()
-            bucket, lower = queue.buckets[rank], False
-            while bucket and not lower:
-                at = heappop(bucket)
+            rank, positions = queue.take()
+            for number, at in enumerate(positions, 1):
                 if pair[at] != rank:
                     continue
+                lower = False
                 middle = after[at]
                 end = after[at] = after[middle]
                 before[end], pair[middle], pair[at] = at, -1, -1
@@ -117,8 +127,9 @@ class ByteBpe:
                     if new >= 0:
                         queue.push(new, left)
                         lower = lower or new < rank
-            if not bucket:
-                queue.close(rank)
+                if lower and number < len(positions):
+                    queue.open(rank, positions[number:])
+                    break
         found, at = [], 0
         for piece in pieces:
             ids, end = [], at + len(piece)

@@ -15,7 +15,8 @@ from lotwise.llm.texts import slices
 # Python's white space holds every character that the tokenizers' patterns
 # treat as such, so no cut falls inside a run of white space.
 CUT = re.compile(r" (?=\S)")
-CACHED_PIECES = 150_000
+# About 100 MB for each worker process.
+CACHED_PIECES = 500_000
 
 
 class TextEncoder:
@@ -23,7 +24,7 @@ class TextEncoder:
 
     ``encode`` does one text; ``encode_pieces`` does many pieces that each
     begin with a space. Every distinct piece of a slice of texts is encoded
-    once, and a bounded number of them is remembered for the next slices.
+    once and remembered for the next slices, until there are too many.
     """
 
     def __init__(self, encode: Callable[[str], bytes], encode_pieces: Callable[[list[str]], list[bytes]]):
@@ -35,8 +36,8 @@ class TextEncoder:
         for part in slices(texts):
             cut = [CUT.split(text) for text in part]
             new = list({piece for pieces in cut for piece in pieces[1:]}.difference(self.known))
-            ids = self.known | dict(zip(new, self.encode_pieces([" " + piece for piece in new])))
+            self.known.update(zip(new, self.encode_pieces([" " + piece for piece in new])))
             for first, *others in cut:
-                yield self.encode(first) + b"".join(map(ids.__getitem__, others))
-            if len(ids) <= CACHED_PIECES:
-                self.known = ids
+                yield self.encode(first) + b"".join(map(self.known.__getitem__, others))
+            if len(self.known) > CACHED_PIECES:
+                self.known.clear()
