@@ -106,12 +106,13 @@ def report_row_counts(lines: DataFrame, stopwords: Iterable[str]) -> DataFrame:
     output line count from the report itself. The two one-row results are
     stacked and summed rather than cross joined.
     """
-    body = csv_text.drop_header_lines(lines, csv_text.MARKET_HEADER)
-    accepted = listing_lines.ingest_market_lines(lines).select(
-        "line_id", strip_ws("city").alias("city"), "year", price_band("price").alias("fascia")
+    classified = listing_lines.classify_market_lines(lines).select(
+        "reason",
+        F.col("f1").alias("city"),
+        F.col("f2").try_cast("int").alias("year"),
+        price_band(F.col("f3").try_cast("double")).alias("fascia"),
     )
-    classified = body.select("line_id").join(accepted, "line_id", "left")
-    ok = F.col("fascia").isNotNull()
+    ok = F.col("reason").isNull()
     counts = classified.agg(
         F.count(F.lit(1)).alias("input_lines"),
         F.count_if(ok).alias("parsed_rows"),
