@@ -75,7 +75,9 @@ def compression(data: bytes, compressor: zstandard.ZstdCompressor) -> tuple[floa
     if not data:
         return 0.0, 0.0, True
     ratio = len(compressor.compress(data)) / len(data)
-    chunks = range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)
+    chunks = [*range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    if chunks and len(data) % CHUNK_BYTES:
+        chunks.append(len(data) - CHUNK_BYTES)  # the rest, filled up from before
     low, high = CHUNK_BAND
     bad = sum(
         not low <= len(compressor.compress(data[at : at + CHUNK_BYTES])) / CHUNK_BYTES <= high for at in chunks
