@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from lotwise.llm.decontamination import find_items
-from lotwise.llm.line_chunks import remove_repeats
+from lotwise.llm.line_chunks import cut_repeats, text_version
 from lotwise.llm.near_duplicates import link_groups
 from lotwise.llm.quality_bands import judge_quality
 from lotwise.llm.texts import saved
@@ -30,14 +30,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document, without the passages that an earlier one has.
+    """Documents without the passages that an earlier one has.
 
-    A copy of a whole document would lose all its text; it is left as it is,
-    for the next stage to drop.
+    A document that has no other text is dropped: all of it is in earlier ones.
     """
-    cut = remove_repeats(docs).where("n_removed > 0 and trim(text) <> '' and doc_id is not null")
-    texts = cut.groupBy("doc_id").agg(F.max("text").alias("cut_text"))
-    joined = docs.join(texts.withColumnRenamed("doc_id", "cut_id"), F.col("doc_id") == F.col("cut_id"), "left")
+    cut = cut_repeats(docs).where("n_removed > 0 and doc_id is not null")
+    texts = cut.groupBy(F.col("doc_id").alias("cut_id"), "version").agg(F.max("text").alias("cut_text"))
+    same = (F.col("doc_id") == F.col("cut_id")) & (text_version("text") == F.col("version"))
+    joined = docs.join(texts, same, "left").where("cut_text is null or cut_text <> ''")
     text = F.coalesce("cut_text", "text").alias("text")
     size = F.when(F.col("cut_text").isNotNull(), F.length("cut_text")).otherwise(F.col("n_chars"))
     changed = {"text": text, "n_chars": size.cast(docs.schema["n_chars"].dataType).alias("n_chars")}
