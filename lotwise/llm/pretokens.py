@@ -15,29 +15,48 @@ from lotwise.llm.texts import slices
 # Python's white space holds every character that the tokenizers' patterns
 # treat as such, so no cut falls inside a run of white space.
 CUT = re.compile(r" (?=\S)")
-# About 100 MB for each worker process.
-CACHED_PIECES = 500_000
+# Two lots of so many pieces take about 150 MB in each worker process.
+RECENT_PIECES = 400_000
+
+
+class PieceIds:
+    """Ids of pieces, as bytes, each encoded once and remembered while in use.
+
+    When there are too many, the pieces so far become the older lot. Those that
+    come up again are taken over from it; the others go with the next lot.
+    """
+
+    def __init__(self, encode: Callable[[list], list[bytes]]):
+        self.encode = encode
+        self.recent: dict = {}
+        self.older: dict = {}
+
+    def of(self, pieces: set) -> dict:
+        """A table that holds at least these pieces."""
+        if len(self.recent) > RECENT_PIECES:
+            self.older, self.recent = self.recent, {}
+        missing = pieces.difference(self.recent)
+        again = missing.intersection(self.older)
+        self.recent.update((piece, self.older[piece]) for piece in again)
+        new = list(missing - again)
+        self.recent.update(zip(new, self.encode(new)))
+        return self.recent
 
 
 class TextEncoder:
     """Ids of texts as bytes, four per id, little-endian.
 
     ``encode`` does one text; ``encode_pieces`` does many pieces that each
-    begin with a space. Every distinct piece of a slice of texts is encoded
-    once and remembered for the next slices, until there are too many.
+    begin with a space.
     """
 
     def __init__(self, encode: Callable[[str], bytes], encode_pieces: Callable[[list[str]], list[bytes]]):
         self.encode = encode
-        self.encode_pieces = encode_pieces
-        self.known: dict[str, bytes] = {}
+        self.pieces = PieceIds(lambda pieces: encode_pieces([" " + piece for piece in pieces]))
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         for part in slices(texts):
             cut = [CUT.split(text) for text in part]
-            new = list({piece for pieces in cut for piece in pieces[1:]}.difference(self.known))
-            self.known.update(zip(new, self.encode_pieces([" " + piece for piece in new])))
+            known = self.pieces.of({piece for pieces in cut for piece in pieces[1:]})
             for first, *others in cut:
-                yield self.encode(first) + b"".join(map(self.known.__getitem__, others))
-            if len(self.known) > CACHED_PIECES:
-                self.known.clear()
+                yield self.encode(first) + b"".join(map(known.__getitem__, others))
