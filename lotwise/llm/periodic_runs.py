@@ -25,13 +25,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.llm.texts import id_and_text
+from lotwise.llm.texts import id_and_text, small_batches
 
 LEAST_WORDS = 12
 TILE_WORDS = 16_384
 # The tiles of longer texts are dealt out to all tasks.
 LONG_TEXT = 1_000_000
-SLICE_WORDS = 1_000_000
+SLICE_WORDS = 500_000
 ROW = ["doc_id", "version"]
 TILE_COLUMNS = "doc_id long, version long, first long, low int, high int, words binary"
 FRAGMENT_COLUMNS = "doc_id long, version long, period long, start long, end long"
@@ -72,20 +72,18 @@ def tile_places(size: int, tile_words: int) -> Iterator[tuple[int, int, int, int
             yield same[0], same[-1], max(start - margin, 0), min(start + length + 2 * margin, size)
 
 
-def cut_tiles(rows: DataFrame, tile_words: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for doc_id, version, text in zip(*(batch.column(c).to_pylist() for c in (*ROW, "text"))):
-                numbers = word_numbers(text)
-                if len(numbers) >= LEAST_WORDS:
-                    for low, high, start, end in tile_places(len(numbers), tile_words):
-                        found.append((doc_id, version, start, low, high, numbers[start:end].tobytes()))
-            kinds = pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()
-            columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in TILE_COLUMNS.split(", ")])
-
-    return rows.select(*ROW, "text").mapInArrow(run, TILE_COLUMNS)
+def cut_tiles(batches: Iterator[pa.RecordBatch], tile_words: int) -> Iterator[pa.RecordBatch]:
+    """The tiles of all texts with enough words."""
+    for batch in small_batches(batches):
+        found = []
+        for doc_id, version, text in zip(*(batch.column(c).to_pylist() for c in (*ROW, "text"))):
+            numbers = word_numbers(text)
+            if len(numbers) >= LEAST_WORDS:
+                for low, high, start, end in tile_places(len(numbers), tile_words):
+                    found.append((doc_id, version, start, low, high, numbers[start:end].tobytes()))
+        kinds = pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()
+        columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)]
+        yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in TILE_COLUMNS.split(", ")])
 
 
 def z_function(items: list[int]) -> list[int]:
@@ -177,34 +175,32 @@ def solve(tiles: list[np.ndarray], low: int, highs: list[int]) -> Iterator[tuple
                     yield tile, period, start - int(starts[tile]), end - int(starts[tile])
 
 
-def find_fragments(tiles: DataFrame) -> DataFrame:
-    """The runs in each tile, as far as the tile shows them."""
-
-    def parts(rows: list[dict]) -> Iterator[list[dict]]:
-        rows.sort(key=lambda row: (row["low"], -row["high"]))
-        for _, same in groupby(rows, lambda row: row["low"]):
-            part, size = [], 0
-            for row in same:
-                part.append(row)
-                size += len(row["words"]) // 4
-                if size >= SLICE_WORDS:
-                    yield part
-                    part, size = [], 0
-            if part:
+def tile_slices(batch: pa.RecordBatch) -> Iterator[list[dict]]:
+    """Tiles to solve together: of one first octave, and not too many words."""
+    rows = sorted(batch.to_pylist(), key=lambda row: (row["low"], -row["high"]))
+    for _, same in groupby(rows, lambda row: row["low"]):
+        part, size = [], 0
+        for row in same:
+            part.append(row)
+            size += len(row["words"]) // 4
+            if size >= SLICE_WORDS:
                 yield part
+                part, size = [], 0
+        if part:
+            yield part
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for part in parts(batch.to_pylist()):
-                words = [np.frombuffer(row["words"], np.int32) for row in part]
-                for tile, period, start, end in solve(words, part[0]["low"], [row["high"] for row in part]):
-                    row = part[tile]
-                    found.append((row["doc_id"], row["version"], period, row["first"] + start, row["first"] + end))
-            columns = [pa.array([f[i] for f in found], pa.int64()) for i in range(5)]
-            yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in FRAGMENT_COLUMNS.split(", ")])
 
-    return tiles.mapInArrow(run, FRAGMENT_COLUMNS)
+def find_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs in each tile, as far as the tile shows them."""
+    for batch in batches:
+        found = []
+        for part in tile_slices(batch):
+            words = [np.frombuffer(row["words"], np.int32) for row in part]
+            for tile, period, start, end in solve(words, part[0]["low"], [row["high"] for row in part]):
+                row = part[tile]
+                found.append((row["doc_id"], row["version"], period, row["first"] + start, row["first"] + end))
+        columns = [pa.array([f[i] for f in found], pa.int64()) for i in range(5)]
+        yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in FRAGMENT_COLUMNS.split(", ")])
 
 
 def stitched(fragments: DataFrame) -> DataFrame:
@@ -224,9 +220,16 @@ def text_version(text: str) -> Column:
 
 def runs_of(rows: DataFrame, tile_words: int) -> DataFrame:
     """``runs`` of every text that has some, by start, then period."""
-    long = F.length("text") >= LONG_TEXT
-    spread = cut_tiles(rows.where(long), tile_words).repartition(*ROW, "first", "low")
-    found = stitched(find_fragments(cut_tiles(rows.where(~long), tile_words).union(spread)))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return cut_tiles(batches, tile_words)
+
+    def cut_and_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return find_fragments(cut(batches))
+
+    rows, long = rows.select(*ROW, "text"), F.length("text") >= LONG_TEXT
+    spread = rows.where(long).mapInArrow(cut, TILE_COLUMNS).repartition(*ROW, "first", "low")
+    fragments = spread.mapInArrow(find_fragments, FRAGMENT_COLUMNS)
+    found = stitched(rows.where(~long).mapInArrow(cut_and_find, FRAGMENT_COLUMNS).union(fragments))
     return found.groupBy(*ROW).agg(F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
 
 
@@ -234,7 +237,7 @@ def without_repeats(rows: DataFrame) -> DataFrame:
     """Adds ``n_words`` and ``collapsed``: each run cut down to its first period."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, texts = [], []
             for text, runs in zip(batch.column("text"), batch.column("runs").to_pylist()):
                 words = text.as_py().encode().split()

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,17 @@ def slices(texts: list[str], characters: int = 4_000_000) -> Iterator[list[str]]
         yield part
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about so many bytes of ``text``, without copying."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64))
+        start, reached = 0, 0
+        while start < batch.num_rows:
+            stop = max(int(np.searchsorted(ends, reached + size, "right")), start + 1)
+            yield batch.slice(start, stop - start)
+            start, reached = stop, int(ends[stop - 1])
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a table in the shared folder.
 
