@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lotwise.llm.pretokens import PieceIds
-from lotwise.llm.texts import id_and_text, saved, slices
+from lotwise.llm.texts import id_and_text, saved, small_batches
 from lotwise.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -145,11 +145,10 @@ def text_ids(texts: list[str], table: PieceIds) -> Iterator[bytes]:
 
     No token reaches over white space, so each word is encoded alone.
     """
-    for part in slices(texts):
-        cut = [text.encode().lower().replace(b"\n", b" ").split(b" ") for text in part]
-        known = table.of(set().union(*cut))
-        for words in cut:
-            yield b"".join(map(known.__getitem__, words))
+    cut = [text.encode().lower().replace(b"\n", b" ").split(b" ") for text in texts]
+    known = table.of(set().union(*cut))
+    for words in cut:
+        yield b"".join(map(known.__getitem__, words))
 
 
 def cut_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) -> DataFrame:
@@ -159,33 +158,29 @@ def cut_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, part, seen = word_ids(shared.value), TaskContext.get().partitionId(), Counter()
-        for batch in batches:
-            at = 0
-            texts = batch.column("text").to_pylist()
-            for some in slices(texts):
-                rows, ids = [], []
-                for doc_id, text in zip(batch.column("doc_id")[at : at + len(some)].to_pylist(), text_ids(some, table)):
-                    text += end
-                    ids.append(text)
-                    for piece, start in enumerate(range(0, len(text) // 4, capacity)):
-                        length = min(capacity, len(text) // 4 - start)
-                        rows.append((doc_id, piece, start, length, part, seen[length]))
-                        seen[length] += 1
-                at += len(some)
-                doc_ids, numbers, starts, lengths, parts, nth = zip(*rows)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4"))
-                )
-                columns = [
-                    pa.array(doc_ids, pa.int64()),
-                    pa.array(numbers, pa.int32()),
-                    pa.array(starts, pa.int64()),
-                    lists,
-                    pa.array(lengths, pa.int32()),
-                    pa.array(parts, pa.int32()),
-                    pa.array(nth, pa.int64()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in PIECE_COLUMNS.split(", ")])
+        for batch in small_batches(batches):
+            rows, ids = [], []
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_ids(batch.column("text").to_pylist(), table)):
+                text += end
+                ids.append(text)
+                for piece, start in enumerate(range(0, len(text) // 4, capacity)):
+                    length = min(capacity, len(text) // 4 - start)
+                    rows.append((doc_id, piece, start, length, part, seen[length]))
+                    seen[length] += 1
+            doc_ids, numbers, starts, lengths, parts, nth = zip(*rows)
+            lists = pa.ListArray.from_arrays(
+                pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4"))
+            )
+            columns = [
+                pa.array(doc_ids, pa.int64()),
+                pa.array(numbers, pa.int32()),
+                pa.array(starts, pa.int64()),
+                lists,
+                pa.array(lengths, pa.int32()),
+                pa.array(parts, pa.int32()),
+                pa.array(nth, pa.int64()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in PIECE_COLUMNS.split(", ")])
 
     return id_and_text(docs).mapInArrow(run, PIECE_COLUMNS)
 
