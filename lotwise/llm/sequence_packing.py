@@ -34,8 +34,7 @@ from lotwise.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-PIECE_COLUMNS = "doc_id long, piece int, start long, ids array<int>, length int, part int, nth long"
-PACKED_COLUMNS = "doc_id long, piece int, start long, ids array<int>, length int, sequence_id long, offset int"
+PIECE_COLUMNS = "doc_id long, piece int, start long, length int, ids_crc32 long, ids array<int>, part int, nth long"
 
 _WORD_IDS: dict[str, PieceIds] = {}
 
@@ -165,9 +164,10 @@ def cut_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) ->
                 ids.append(text)
                 for piece, start in enumerate(range(0, len(text) // 4, capacity)):
                     length = min(capacity, len(text) // 4 - start)
-                    rows.append((doc_id, piece, start, length, part, seen[length]))
+                    crc = zlib.crc32(text[4 * start : 4 * (start + length)])
+                    rows.append((doc_id, piece, start, length, crc, part, seen[length]))
                     seen[length] += 1
-            doc_ids, numbers, starts, lengths, parts, nth = zip(*rows)
+            doc_ids, numbers, starts, lengths, sums, parts, nth = zip(*rows)
             lists = pa.ListArray.from_arrays(
                 pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4"))
             )
@@ -175,8 +175,9 @@ def cut_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) ->
                 pa.array(doc_ids, pa.int64()),
                 pa.array(numbers, pa.int32()),
                 pa.array(starts, pa.int64()),
-                lists,
                 pa.array(lengths, pa.int32()),
+                pa.array(sums, pa.int64()),
+                lists,
                 pa.array(parts, pa.int32()),
                 pa.array(nth, pa.int64()),
             ]
@@ -186,15 +187,21 @@ def cut_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) ->
 
 
 def pack_documents(
-    docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID
+    docs: DataFrame,
+    definition: str,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = END_ID,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Pieces of documents, each with its place in one of the sequences.
 
     ``definition`` is the JSON text of a tokenizer that drops case and white
-    space. Returns ``doc_id``, ``piece``, ``start`` in the document, ``ids``,
-    ``length``, ``sequence_id`` and ``offset``. Every text gets ``end_id`` at its
-    end; only texts longer than a sequence are cut. Sequences have no gaps and are
-    numbered from 0.
+    space. Returns ``doc_id``, ``piece``, ``start`` in the document, ``length``,
+    ``ids_crc32``, ``ids``, ``sequence_id`` and ``offset``. Every text gets
+    ``end_id`` at its end; only texts longer than a sequence are cut. Sequences
+    have no gaps and are numbered from 0. ``with_ids=False`` leaves out ``ids``,
+    so that only a few numbers for each piece are shuffled; the checksum, of the
+    ids as little-endian 32-bit numbers, remains.
 
     A missing or empty text is the end id alone. Rows that repeat or have no id
     are packed like any other.
@@ -216,11 +223,12 @@ def pack_documents(
             length, first, times, sequence, offset = plan[np.searchsorted(keys, lengths << 44 | number, "right") - 1].T
             turn, which = np.divmod(number - first, np.maximum(times, 1))
             placed = [pa.array(sequence + which), pa.array(offset + turn * length, pa.int32())]
-            names = [c.split()[0] for c in PACKED_COLUMNS.split(", ")]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names[:5]), *placed], names)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *placed], [*kept, "sequence_id", "offset"])
 
+    kept = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
     numbered = pieces.join(firsts, ["length", "part"]).withColumn("number", F.col("first") + F.col("nth"))
-    return numbered.select("doc_id", "piece", "start", "ids", "length", "number").mapInArrow(run, PACKED_COLUMNS)
+    columns = ", ".join(f"{name} {kind}" for name, kind in pieces.select(kept).dtypes)
+    return numbered.select(*kept, "number").mapInArrow(run, f"{columns}, sequence_id long, offset int")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -233,14 +241,12 @@ def packed_documents_at(spark: SparkSession, folder: str) -> DataFrame:
     """Place and checksum of every piece of the documents in ``folder``."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(ids.values.to_numpy().tobytes()) for ids in batch.column("ids")]
-            columns = [pa.array(sums, pa.int64()) if c == "ids_crc32" else batch.column(c).cast(pa.int32() if c == "piece" else pa.int64()) for c in names]
-            yield pa.RecordBatch.from_arrays(columns, names)
-
-    return pack_documents(read_table(spark, folder, "documents"), definition).mapInArrow(
-        run, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    return pack_documents(read_table(spark, folder, "documents"), definition, with_ids=False).select(
+        "doc_id",
+        "piece",
+        "start",
+        F.col("length").cast("long"),
+        "ids_crc32",
+        "sequence_id",
+        F.col("offset").cast("long"),
     )

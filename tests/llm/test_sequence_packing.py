@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -38,6 +40,7 @@ def test_sequences_hold_all_documents(spark, odd_docs, capacity):
     whole = {r["sequence_id"]: r["ids"] for r in sequences(packed).collect()}
     filled = Counter()
     for row in rows:  # no gap and no overlap
+        assert row["ids_crc32"] == zlib.crc32(np.array(row["ids"], "<u4").tobytes())
         assert row["offset"] == filled[row["sequence_id"]]
         filled[row["sequence_id"]] += row["length"]
     assert {key: len(ids) for key, ids in whole.items()} == filled
