@@ -15,8 +15,8 @@ from lotwise.llm.texts import slices
 # Python's white space holds every character that the tokenizers' patterns
 # treat as such, so no cut falls inside a run of white space.
 CUT = re.compile(r" (?=\S)")
-# Two lots of so many pieces take about 60 MB in each worker process.
-RECENT_PIECES = 150_000
+# Two lots of so many pieces take about 100 MB in each worker process.
+RECENT_PIECES = 400_000
 
 
 class PieceIds:

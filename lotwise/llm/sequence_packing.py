@@ -34,7 +34,7 @@ from lotwise.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-PIECE_COLUMNS = "doc_id long, piece int, start long, length int, ids_crc32 long, ids array<int>, part int, nth long"
+PIECE_COLUMNS = "doc_id long, piece int, start long, length int, ids_crc32 long, ids binary, part int, nth long"
 
 _WORD_IDS: dict[str, PieceIds] = {}
 
@@ -158,29 +158,16 @@ def cut_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, part, seen = word_ids(shared.value), TaskContext.get().partitionId(), Counter()
         for batch in small_batches(batches):
-            rows, ids = [], []
+            rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_ids(batch.column("text").to_pylist(), table)):
                 text += end
-                ids.append(text)
                 for piece, start in enumerate(range(0, len(text) // 4, capacity)):
                     length = min(capacity, len(text) // 4 - start)
-                    crc = zlib.crc32(text[4 * start : 4 * (start + length)])
-                    rows.append((doc_id, piece, start, length, crc, part, seen[length]))
+                    ids = text[4 * start : 4 * (start + length)]
+                    rows.append((doc_id, piece, start, length, zlib.crc32(ids), ids, part, seen[length]))
                     seen[length] += 1
-            doc_ids, numbers, starts, lengths, sums, parts, nth = zip(*rows)
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4"))
-            )
-            columns = [
-                pa.array(doc_ids, pa.int64()),
-                pa.array(numbers, pa.int32()),
-                pa.array(starts, pa.int64()),
-                pa.array(lengths, pa.int32()),
-                pa.array(sums, pa.int64()),
-                lists,
-                pa.array(parts, pa.int32()),
-                pa.array(nth, pa.int64()),
-            ]
+            kinds = pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int32(), pa.int64()
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
             yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in PIECE_COLUMNS.split(", ")])
 
     return id_and_text(docs).mapInArrow(run, PIECE_COLUMNS)
@@ -197,11 +184,11 @@ def pack_documents(
 
     ``definition`` is the JSON text of a tokenizer that drops case and white
     space. Returns ``doc_id``, ``piece``, ``start`` in the document, ``length``,
-    ``ids_crc32``, ``ids``, ``sequence_id`` and ``offset``. Every text gets
+    ``ids_crc32``, ``ids`` (little-endian, four bytes each), ``sequence_id`` and
+    ``offset``. Every text gets
     ``end_id`` at its end; only texts longer than a sequence are cut. Sequences
     have no gaps and are numbered from 0. ``with_ids=False`` leaves out ``ids``,
-    so that only a few numbers for each piece are shuffled; the checksum, of the
-    ids as little-endian 32-bit numbers, remains.
+    so that only a few numbers for each piece are shuffled.
 
     A missing or empty text is the end id alone. Rows that repeat or have no id
     are packed like any other.
@@ -234,7 +221,8 @@ def pack_documents(
 def sequences(packed: DataFrame) -> DataFrame:
     """``sequence_id`` and all its ``ids``, from the pieces that it holds."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    return packed.groupBy("sequence_id").agg(F.flatten(F.transform(pieces, lambda piece: piece["ids"])).alias("ids"))
+    whole = F.aggregate(pieces, F.lit(b""), lambda ids, piece: F.concat(ids, piece["ids"]))
+    return packed.groupBy("sequence_id").agg(whole.alias("ids"))
 
 
 def packed_documents_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,14 +36,15 @@ def test_sequences_hold_all_documents(spark, odd_docs, capacity):
     for doc_id, text in docs.collect():
         ids = ids_of(text)
         want.update((doc_id, at // capacity, at, tuple(ids[at : at + capacity])) for at in range(0, len(ids), capacity))
-    assert Counter((r["doc_id"], r["piece"], r["start"], tuple(r["ids"])) for r in rows) == want
+    assert Counter((r["doc_id"], r["piece"], r["start"], tuple(np.frombuffer(r["ids"], "<u4"))) for r in rows) == want
     whole = {r["sequence_id"]: r["ids"] for r in sequences(packed).collect()}
     filled = Counter()
     for row in rows:  # no gap and no overlap
-        assert row["ids_crc32"] == zlib.crc32(np.array(row["ids"], "<u4").tobytes())
+        assert row["ids_crc32"] == zlib.crc32(row["ids"])
         assert row["offset"] == filled[row["sequence_id"]]
+        assert whole[row["sequence_id"]][4 * row["offset"] :].startswith(row["ids"])
         filled[row["sequence_id"]] += row["length"]
-    assert {key: len(ids) for key, ids in whole.items()} == filled
+    assert {key: len(ids) // 4 for key, ids in whole.items()} == filled
     assert max(filled.values()) <= capacity and sorted(filled) == list(range(len(filled)))
 
 
