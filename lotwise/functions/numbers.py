@@ -115,8 +115,8 @@ def fixed2(c: Column | str) -> Column:
 def shortest_text(c: Column | str) -> Column:
     """Shortest decimal text that reads back as the same double.
 
-    It has at least one fraction digit and no exponent: ``16700.0``,
-    ``484.62``, ``0.00000000001``.
+    It has at least one fraction digit and no exponent: ``2500.0``,
+    ``31.25``, ``0.00000000001``.
     """
     text = _col(c).cast("string")
     digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.0?$|\.", "")

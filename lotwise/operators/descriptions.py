@@ -1,13 +1,18 @@
 """Per-advert text operators: tokens, keywords and each advert's top words.
 
 These work inside each row with array functions, so a description is never
-shuffled and the cost is linear in the text held by each partition.
+shuffled and the cost is linear in the text held by each partition. The one
+Python function here is for SQL statements, which may hand it any text.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterable
+from heapq import nsmallest
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,3 +81,19 @@ def listing_top_words(rows: DataFrame, stopwords: Iterable[str], k: int = 3) ->
     """``row_no, top_words``: each description's ``k`` most frequent keywords."""
     kws = rows.select("row_no", keywords("description", stopwords).alias("_kws"))
     return top_in_array(kws, "_kws", "top_words", k)
+
+
+def top_words_function(stopwords: Iterable[str], k: int = 3, min_len: int = 4):
+    """A function for SQL: the ``k`` most frequent keywords of a text, ties by word.
+
+    It works on Arrow batches and gives an empty array for a missing text.
+    """
+    stop = frozenset(stopwords)
+    word = re.compile(rf"\w{{{min_len},}}")
+
+    def top_words(texts: pd.Series) -> pd.Series:
+        counts = (Counter(word.findall(text.lower())) if text else Counter() for text in texts)
+        kept = ([(-n, found) for found, n in count.items() if found not in stop] for count in counts)
+        return pd.Series([[found for _, found in nsmallest(k, pairs)] for pairs in kept], index=texts.index)
+
+    return F.pandas_udf(top_words, "array<string>")

@@ -16,6 +16,7 @@ from __future__ import annotations
 import argparse
 import logging
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.bands import price_band
 from lotwise.functions.numbers import parse_decimal, parse_int
 from lotwise.operators import cleaning
+from lotwise.operators.descriptions import top_words_function
 from lotwise.operators.model_stats import make_catalog
 from lotwise.plans import lines as line_plans
 from lotwise.plans.reports import REPORT_COLUMNS, SQL, market_segment_report
@@ -66,7 +68,7 @@ def read_price_input(spark: SparkSession, path: str, multiline: bool = False) ->
     if _is_table(path):
         return spark.read.parquet(path).select("make_name", "model_name", "price", "year")
     price = F.when(F.col("price") == "NaN", F.lit(float("nan"))).otherwise(parse_decimal("price"))
-    return files.scan_csv_strings(spark, path, multiline).select(
+    return files.scan_csv_strings(spark, path, ["make_name", "model_name", "price", "year"], multiline).select(
         "make_name", "model_name", price.alias("price"), parse_int("year").alias("year")
     )
 
@@ -131,11 +133,25 @@ def _parse_market_strings(strings: DataFrame) -> DataFrame:
     )
 
 
+def market_rows_from_lines(lines: DataFrame) -> DataFrame:
+    """Typed job 2 rows from CSV files held as lines, one record per line."""
+    return _parse_market_strings(csv_text.scan_csv_strings(lines))
+
+
 def read_market_strings(spark: SparkSession, path: str) -> DataFrame:
     """Job 2 CSV by header with every field as text, one record per line."""
     if _is_table(path):
         return csv_text.scan_csv_strings(read_lines(spark, path))
-    return files.scan_csv_strings(spark, path).select(*MARKET_COLUMNS)
+    return files.scan_csv_strings(spark, path, MARKET_COLUMNS)
+
+
+def load_market_deliveries(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """CSV deliveries with a header as one typed job 2 input.
+
+    Columns are matched by name in every file; others are ignored. Descriptions
+    may hold line breaks. Numbers are parsed strictly: what isn't one is null.
+    """
+    return _parse_market_strings(files.scan_csv_strings(spark, paths, MARKET_COLUMNS, multiline=True))
 
 
 def market_report_job(
@@ -188,11 +204,21 @@ def market_report_mr_job(
     return writers.read_text(spark, output_path)
 
 
-def market_sql_job(spark: SparkSession, input_path: str, output_path: str, statement: str) -> DataFrame:
+def load_market_deliveries_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """CSV deliveries, their paths parted by commas, to one Parquet table."""
+    writers.write_parquet(load_market_deliveries(spark, input_path.split(",")), output_path)
+    return writers.read_parquet(spark, output_path)
+
+
+def market_sql_job(
+    spark: SparkSession, input_path: str, output_path: str, statement: str, stopwords: Iterable[str] = ()
+) -> DataFrame:
     """A user's own SQL over the listings, known as ``cars``, written as CSV.
 
-    ``cars`` has the input's columns and ``fascia``, the price band.
+    ``cars`` has the input's columns and ``fascia``, the price band. Statements may
+    call ``top3_words(text)``, the most frequent keywords of any text expression.
     """
+    spark.udf.register("top3_words", top_words_function(stopwords))
     cars = spark.read.parquet(input_path).withColumn("fascia", price_band("price"))
     result = files.sql_over_view(cars, "cars", statement)
     writers.write_csv(result, output_path)
@@ -258,6 +284,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True)
     parser.add_argument("--clean-output", help="where cleaning jobs write their CSV")
     parser.add_argument("--format", default="json", choices=["json", "csv", "parquet"])
+    parser.add_argument("--statement", help="the SQL statement of market-sql, over the view cars")
     parser.add_argument("--tables", help="folder holding word_lists.parquet")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
@@ -279,6 +306,8 @@ JOBS = {
     "market-report-text": lambda s, a, w: market_report_text_job(
         s, a.input, a.output, w("stop_sql")
     ),
+    "market-sql": lambda s, a, w: market_sql_job(s, a.input, a.output, a.statement, w("stop_sql")),
+    "load-market-deliveries": lambda s, a, w: load_market_deliveries_job(s, a.input, a.output),
     "market-report-mr": lambda s, a, w: market_report_mr_job(s, a.input, a.output, w("stop_mr")),
     "clean-price-extract": lambda s, a, w: clean_price_extract_job(
         s, a.input, a.output, w("na_token")

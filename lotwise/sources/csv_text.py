@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwise.session import new_output_folder
+
 # One CSV field: either a quoted part ("..." with "" for a quote, possibly
 # left open up to the end) followed by unquoted text, or unquoted text up to
 # the next comma. The look-behind anchors each field right after a comma, so
@@ -78,13 +80,19 @@ def drop_header_lines(lines: DataFrame, header: str) -> DataFrame:
     return lines.where(F.col("value") != F.lit(header))
 
 
+def _small_table(df: DataFrame, name: str) -> DataFrame:
+    path = new_output_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def drop_first_lines(lines: DataFrame) -> DataFrame:
     """Lines without the first line of each file (the file's header).
 
-    The first line id per file is a small partial aggregate; the anti join
-    against it is broadcast by adaptive execution when it is small enough.
+    The first line ids, one per file, are written first. Spark then knows their
+    size when it plans the join, and need not shuffle the text if they are few.
     """
-    firsts = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
+    firsts = _small_table(lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")), "first-lines")
     return lines.join(firsts, ["file_name", "line_id"], "left_anti")
 
 
@@ -203,3 +211,28 @@ def scan_csv_multiline(lines: DataFrame, names: list[str] = MARKET_COLUMNS) -> D
     body = records.where(~is_blank(F.col("value")))
     fields = csv_fields("value", empty_as_null=True)
     return body.select(*_string_row(fields, names))
+
+
+def scan_csv_by_name(lines: DataFrame, names: list[str], multiline: bool = False) -> DataFrame:
+    """The columns ``names`` of CSV files held as lines, each file by its own header.
+
+    Files may order their columns differently and have others; a column that a
+    file lacks is null. The first line of a file is its header. If it ends in a
+    carriage return, so do the file's records, and it belongs to no field. With
+    ``multiline`` a quoted field may span lines; a large file is read in parallel
+    all the same. Empty and missing fields are as in :func:`scan_csv_strings`.
+    """
+    if multiline:
+        records = records_from_lines(lines).select("file_name", F.col("record_id").alias("line_id"), "value")
+    else:
+        records = lines
+    headers = lines.groupBy("file_name").agg(F.min("line_id").alias("first"), F.min_by("value", "line_id").alias("header"))
+    body = records.join(_small_table(headers, "csv-headers"), "file_name").where("line_id > first")
+    ends = F.col("header").endswith("\r")
+    header = csv_fields(F.regexp_replace("header", "^\ufeff|\r$", ""))
+    value = F.when(ends, F.regexp_replace("value", "\r$", "")).otherwise(F.col("value"))
+    rows = body.where(~is_blank(F.col("value"))).select(
+        csv_fields(value, empty_as_null=True).alias("fields"), header.alias("header")
+    )
+    places = {name: F.nullif(F.array_position("header", name), F.lit(0)).cast("int") for name in names}
+    return rows.select(*(F.try_element_at("fields", place).alias(name) for name, place in places.items()))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,7 @@ from lotwise.operators.model_stats import finish_price_stats, price_aggregates
 from lotwise.operators.segments import SEGMENT_KEYS, attach, segment_top_words
 from lotwise.plans import layouts
 from lotwise.sources import listing_lines
+from lotwise.streaming.partitioned import PartitionedTable
 from lotwise.streaming.versioned import VersionedOutput
 
 DAY_MICROS = 86_400_000_000
@@ -191,22 +192,39 @@ def stream_listing_snapshot(
 ) -> DataFrame:
     """Merge each arriving batch into a current-advert table keyed by id.
 
-    A stored row is replaced only by a later scrape; a new id is inserted.
-    Each batch reads the previous version of the table, merges, and writes
-    the next version, so the table's lineage is always one batch deep.
+    A stored row is replaced only by a later scrape; a new id is inserted. A batch
+    rewrites only the parts of the table that hold its adverts.
     """
-    out = VersionedOutput(output)
+    table = PartitionedTable(output, "listing_id")
+    stream = read_stream(spark, source, schema).writeStream
+    _run(stream.foreachBatch(lambda batch, epoch: table.merge(batch, epoch, latest_snapshot)), checkpoint)
+    return table.read(spark).select(*schema.names)
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        incoming = latest_snapshot(batch)
-        previous = out.latest_before(spark, epoch)
-        if previous is not None:
-            incoming = latest_snapshot(spark.read.parquet(previous).unionByName(incoming))
-        out.write(incoming, epoch)
 
-    stream = read_stream(spark, source, schema)
-    _run(stream.writeStream.foreachBatch(merge), checkpoint)
-    return _read_latest(spark, out)
+# ----------------------------------------------------------- price cuts
+
+
+def price_history(rows: DataFrame) -> DataFrame:
+    """Every advert's prices in order of scraping, each with the one before it."""
+    in_order = Window.partitionBy("listing_id").orderBy("scraped_at")
+    prices = rows.groupBy("listing_id", "scraped_at").agg(F.max("price").alias("price"))
+    return prices.withColumn("old_price", F.lag("price").over(in_order))
+
+
+def stream_price_cuts(
+    spark: SparkSession, source: str, schema: StructType, output: str, checkpoint: str
+) -> DataFrame:
+    """Keep the price cuts of all adverts current as extract files arrive.
+
+    The table holds each advert's price history, so a late row takes its place in
+    it, and cuts found before are corrected. Rows without a price are passed over.
+    """
+    table = PartitionedTable(output, "listing_id")
+    prices = read_stream(spark, source, schema).select("listing_id", "scraped_at", parse_decimal("price").alias("price"))
+    stream = prices.where("price is not null").writeStream
+    _run(stream.foreachBatch(lambda batch, epoch: table.merge(batch, epoch, price_history)), checkpoint)
+    cuts = table.read(spark).where("price < old_price")
+    return cuts.select("listing_id", "scraped_at", "old_price", F.col("price").alias("new_price"))
 
 
 # --------------------------------------------------- daily new listings

@@ -23,6 +23,13 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
+def folder_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders in ``path`` that begin with ``prefix``."""
+    fs, folder, _ = _fs(spark, path)
+    names = (status.getPath().getName() for status in fs.listStatus(folder) if status.isDirectory())
+    return [name for name in names if name.startswith(prefix)]
+
+
 class VersionedOutput:
     def __init__(self, root: str, keep_all: bool = False):
         self.root = root.rstrip("/")

@@ -235,7 +235,7 @@ def test_rounded_mean_is_exact(spark, cents, half_even):
 
 
 def test_shortest_text_matches_python_repr(spark):
-    values = [16700.0, 484.62, 0.5, 12000000.0, 1233.0, 19999.99, 3195000.0, 0.1]
+    values = [2500.0, 31.25, 0.5, 12000000.0, 41.0, 19999.99, 7100000.0, 0.1]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     assert [r[0] for r in df.select(shortest_text("v")).collect()] == [repr(v) for v in values]
 
@@ -263,7 +263,7 @@ def test_means_hold_for_any_price(spark, prices, mean):
 
 
 def test_price_text_reads_back(spark):
-    values = [26343.333333333332, 1e-11, 1e30, -1.5e20, 16700.0, 12345678.9, 0.0]
+    values = [2500.3333333333335, 1e-11, 1e30, -1.5e20, 2500.0, 12345678.9, 0.0]
     texts = spark.createDataFrame([(v,) for v in values], "v double").select(shortest_text("v")).collect()
     assert [float(t[0]) for t in texts] == values
     assert not any("E" in t[0] for t in texts)

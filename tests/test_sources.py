@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 from statistics import median
 
+from lotwise.functions.bands import price_band
 from lotwise.operators.model_stats import model_price_stats
 from lotwise.plans import insights, jobs, runs
 from lotwise.plans.sql_views import model_price_stats_sql
@@ -26,9 +28,10 @@ def _write(text: str) -> str:
 def test_csv_readers(spark):
     # made-up records; the second holds a quoted line break
     path = _write('city,year,description\nA,2019,"x, ""y"""\nB,2020,"two\nlines"\n')
-    multi = files.scan_csv_strings(spark, path, multiline=True).collect()
+    names = ["city", "year", "description"]
+    multi = files.scan_csv_strings(spark, path, names, multiline=True).collect()
     assert [tuple(r) for r in multi] == [("A", "2019", 'x, "y"'), ("B", "2020", "two\nlines")]
-    single = files.scan_csv_strings(spark, path).collect()
+    single = files.scan_csv_strings(spark, path, names).collect()
     assert len(single) == 3
     inferred = files.scan_csv_inferred(spark, path)
     assert dict(inferred.dtypes)["year"] == "int"
@@ -53,6 +56,45 @@ def test_market_csv_is_read_by_header_name(spark):
     assert tuple(row) == ("", "2019", "10.5", "M", "3", None)
 
 
+def test_each_file_is_read_by_its_own_header(spark):
+    # made-up deliveries: other orders, a missing and an extra column, line ends of two kinds
+    first = _write('city,year,price,model_name,daysonmarket,description\nOslo,2020,5,M,3,"a ""b"",\r\nc"\n\n')
+    second = _write('\ufeffyear,city,note,description,price\r\n2021,"",x,"two\nlines",NaN\r\n')
+    with open(os.path.join(os.path.dirname(first), "more.csv"), "w", newline="") as file:
+        file.write('price,"city"\n7.5,Rome\n$8,"open\n')
+    rows = jobs.load_market_deliveries(spark, [os.path.dirname(first), second]).collect()
+    assert sorted(map(tuple, rows), key=str) == sorted([
+        ("Oslo", 2020, 5.0, "M", 3, 'a "b",\r\nc'),
+        ("", 2021, None, None, None, "two\nlines"),
+        ("Rome", None, 7.5, None, None, None),
+        ("open", None, None, None, None, None),
+    ], key=str)
+
+
+def test_one_large_file_is_read_in_parts(spark):
+    text = "".join(f'{i},"line one of {i}\nand ""two""",x\n' for i in range(3000))
+    path = _write("id,text,city\n" + text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = files.scan_csv_strings(spark, path, ["city", "id", "text"], multiline=True).collect()
+        assert files.scan_text_lines(spark, path).rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {tuple(r) for r in rows} == {("x", str(i), f'line one of {i}\nand "two"') for i in range(3000)}
+
+
+def test_words_in_a_sql_statement(spark, odd):
+    got = {tuple(r)[:3]: r for r in runs.market_sql_words_job_at(spark, odd).collect()}
+    groups = defaultdict(Counter)
+    stop = set(word_list(spark, odd, "stop_sql"))
+    for row in read_table(spark, odd, "market_rows").withColumn("fascia", price_band("price")).collect():
+        words = re.findall(r"\w{4,}", (row["description"] or "").lower())
+        groups[row["city"], row["year"], row["fascia"]].update(w for w in words if w not in stop)
+    assert got.keys() == groups.keys()
+    for key, words in groups.items():
+        assert got[key]["top3_str"] == ",".join(sorted(words, key=lambda w: (-words[w], w))[:3])
+
+
 def test_segment_medians(spark, odd):
     groups = defaultdict(list)
     rows = insights.segment_rows(read_table(spark, odd, "market_rows"), extra=("price",))
