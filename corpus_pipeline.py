@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from lotwise.llm.byte_bpe import encode_and_decode, read_ranks
 from lotwise.llm.decontamination import find_items
 from lotwise.llm.line_chunks import cut_repeats, text_version
 from lotwise.llm.near_duplicates import link_groups
@@ -36,11 +36,15 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     """
     cut = cut_repeats(docs).where("n_removed > 0 and doc_id is not null")
     texts = cut.groupBy(F.col("doc_id").alias("cut_id"), "version").agg(F.max("text").alias("cut_text"))
-    same = (F.col("doc_id") == F.col("cut_id")) & (text_version("text") == F.col("version"))
-    joined = docs.join(texts, same, "left").where("cut_text is null or cut_text <> ''")
-    text = F.coalesce("cut_text", "text").alias("text")
-    size = F.when(F.col("cut_text").isNotNull(), F.length("cut_text")).otherwise(F.col("n_chars"))
-    changed = {"text": text, "n_chars": size.cast(docs.schema["n_chars"].dataType).alias("n_chars")}
+    # columns are named by their table, as the documents may have any others
+    same = (docs["doc_id"] == texts["cut_id"]) & (text_version(docs["text"]) == texts["version"])
+    new = texts["cut_text"]
+    joined = docs.join(texts, same, "left").where(new.isNull() | (new != ""))
+    size = F.when(new.isNotNull(), F.length(new)).otherwise(docs["n_chars"])
+    changed = {
+        "text": F.coalesce(new, docs["text"]).alias("text"),
+        "n_chars": size.cast(docs.schema["n_chars"].dataType).alias("n_chars"),
+    }
     return joined.select(*(changed.get(name, docs[name]) for name in docs.columns))
 
 
@@ -57,7 +61,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document and the size of the text they decode to."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return decode_ids(encode_texts(docs, ranks), ranks).select(
+    return encode_and_decode(docs, ranks).select(
         "doc_id", "ids", F.size("ids").alias("n_tokens"), F.length("decoded").alias("n_bytes")
     )
 

@@ -20,16 +20,18 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm.pretokens import TextEncoder
-from lotwise.llm.texts import id_and_text
+from lotwise.llm.texts import id_and_text, small_batches
 from lotwise.sources.tables import read_table
 
 # How the rank files' vocabularies split a text into pre-tokens.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+DECODED_COLUMNS = "doc_id long, ids array<int>, decoded binary"
 
 
 class RankQueue:
@@ -165,43 +167,63 @@ def text_encoder(data: bytes) -> TextEncoder:
     return TextEncoder(lambda text: encode([text])[0], encode)
 
 
+@lru_cache(maxsize=1)
+def token_table(data: bytes) -> pa.Array:
+    """The bytes of every token, at the place of its rank."""
+    ranks = {rank: token for token, rank in parse_ranks(data).items()}
+    return pa.array([ranks.get(rank, b"") for rank in range(max(ranks) + 1)], pa.binary())
+
+
+def encoded(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
+    encoder = text_encoder(ranks)
+    for batch in small_batches(batches):
+        ids = list(encoder.ids(batch.column("text").to_pylist()))
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
+
+
+def decoded(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
+    """Looks all tokens of a batch up at once; their bytes then stand in a row."""
+    table = token_table(ranks)
+    for batch in batches:
+        ids = batch.column("ids")
+        tokens = table.take(ids.flatten())
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        sizes = pc.binary_length(tokens).to_numpy(zero_copy_only=False)
+        offsets = np.append(0, np.cumsum(sizes))[ends].astype(np.int32)
+        data = [None, pa.py_buffer(offsets.tobytes()), tokens.buffers()[2] or pa.py_buffer(b"")]
+        texts = pa.Array.from_buffers(pa.binary(), len(ids), data)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, texts], ["doc_id", "ids", "decoded"])
+
+
 def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of the whole text.
 
     One row per input row; a missing or empty text has no ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # one vocabulary file
+    return id_and_text(docs).mapInArrow(lambda batches: encoded(batches, shared.value), "doc_id long, ids array<int>")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(shared.value)
-        for batch in batches:
-            ids = list(encoder.ids(batch.column("text").to_pylist()))
-            ends = np.cumsum([0, *map(len, ids)]) // 4
-            values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
 
-    return id_and_text(docs).mapInArrow(run, "doc_id long, ids array<int>")
-
-
-def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
+def decode_ids(found: DataFrame, ranks: bytes) -> DataFrame:
     """Adds ``decoded``, the bytes that the ids stand for."""
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    shared = found.sparkSession.sparkContext.broadcast(ranks)
+    return found.select("doc_id", "ids").mapInArrow(lambda batches: decoded(batches, shared.value), DECODED_COLUMNS)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in parse_ranks(shared.value).items()}
-        for batch in batches:
-            decoded = [b"".join(map(tokens.__getitem__, ids.values.to_pylist())) for ids in batch.column("ids")]
-            columns = [batch.column("doc_id"), batch.column("ids"), pa.array(decoded, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
+def encode_and_decode(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """``encode_texts`` and ``decode_ids`` in one step, with one Python worker for each task."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    return id_and_text(docs).mapInArrow(
+        lambda batches: decoded(encoded(batches, shared.value), shared.value), DECODED_COLUMNS
+    )
 
 
 def token_digests_at(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's ids and of the text decoded from them."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return decode_ids(encode_texts(read_table(spark, folder, "documents"), ranks), ranks).select(
+    return encode_and_decode(read_table(spark, folder, "documents"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
