@@ -30,7 +30,8 @@ def test_csv_readers(spark):
     path = _write('city,year,description\nA,2019,"x, ""y"""\nB,2020,"two\nlines"\n')
     names = ["city", "year", "description"]
     multi = files.scan_csv_strings(spark, path, names, multiline=True).collect()
-    assert [tuple(r) for r in multi] == [("A", "2019", 'x, "y"'), ("B", "2020", "two\nlines")]
+    # records come in no fixed order
+    assert sorted(tuple(r) for r in multi) == [("A", "2019", 'x, "y"'), ("B", "2020", "two\nlines")]
     single = files.scan_csv_strings(spark, path, names).collect()
     assert len(single) == 3
     inferred = files.scan_csv_inferred(spark, path)
