@@ -10,6 +10,9 @@ that meet an item are then confirmed by their edit distance.
 
 Only windows that share a run of words with some item are hashed. With the
 edits allowed, such a run must remain in any match, so none is lost.
+
+Items of a few words allow no edit and are looked up as they are. Scripts that
+set no spaces between words count every character as a word.
 """
 
 from __future__ import annotations
@@ -27,10 +30,10 @@ from pyspark.sql import functions as F
 from lotwise.llm.texts import id_and_text
 from lotwise.sources.tables import read_table
 
-WORD = re.compile(r"\w+")
+# Thai to Khmer, kana, and Chinese characters
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
 EDIT_SHARE = 0.2
-# Shorter items occur in ordinary text and say nothing about a leak.
-LEAST_WORDS = 5
 WALKS, SAMPLES, PLACES = 8, 4, 3
 # Items are compared in blocks of about so many characters.
 BLOCK_CHARACTERS = 20_000_000
@@ -57,10 +60,18 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         split = [(item_id, WORD.findall((text or "").lower())) for item_id, text in items]
-        split = [(item_id, words) for item_id, words in split if len(words) >= LEAST_WORDS]
         self.vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for _, ws in split for w in ws), PAST_END + 1)}
-        self.ids = [item_id for item_id, _ in split]
-        self.words = [[self.vocabulary[w] for w in words] for _, words in split]
+        coded = [(item_id, [self.vocabulary[w] for w in words]) for item_id, words in split if words]
+        self.exact: dict[int, dict[tuple, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for item_id, words in coded:
+            if not allowed_edits(len(words)):
+                self.exact[len(words)][tuple(words)].append(item_id)
+        self.exact_codes = {
+            size: np.unique([self.run_codes(np.array(words), size)[0] for words in items]) for size, items in self.exact.items()
+        }
+        coded = [(item_id, words) for item_id, words in coded if allowed_edits(len(words))]
+        self.ids = [item_id for item_id, _ in coded]
+        self.words = [words for _, words in coded]
         random = np.random.default_rng(7)
         size = len(self.vocabulary) + PAST_END + 1
         self.codes = random.integers(0, 2**63, (WALKS, size), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -70,7 +81,7 @@ class ItemIndex:
         self.run = min(((n - (k := allowed_edits(n))) // (k + 1) for n in map(len, self.words)), default=1)
         runs = defaultdict(set)
         for words in self.words:
-            for at, code in enumerate(self.run_codes(np.array(words)).tolist()):
+            for at, code in enumerate(self.run_codes(np.array(words), self.run).tolist()):
                 runs[code].add((at, len(words)))
         self.runs = dict(runs)
         self.run_list = np.array(sorted(runs), np.uint64)
@@ -81,10 +92,12 @@ class ItemIndex:
                 self.items[key].add(number)
         self.key_list = np.array(sorted(self.items), np.uint64)
 
-    def run_codes(self, words: np.ndarray) -> np.ndarray:
-        count = max(len(words) - self.run + 1, 0)
+    @staticmethod
+    def run_codes(words: np.ndarray, size: int) -> np.ndarray:
+        """Hash of every run of ``size`` words."""
+        count = max(len(words) - size + 1, 0)
         codes = np.zeros(count, np.uint64)
-        for at in range(self.run):
+        for at in range(size):
             codes = codes * np.uint64(0x9E3779B97F4A7C15) + words[at : at + count].astype(np.uint64)
         return codes
 
@@ -110,7 +123,7 @@ class ItemIndex:
 
     def windows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and sizes of the windows that share a run of words with an item."""
-        codes = self.run_codes(words)
+        codes = self.run_codes(words, self.run)
         known = np.flatnonzero(words[: len(codes)])  # a run of an item begins with a known word
         near = np.searchsorted(self.run_list, codes[known]).clip(max=len(self.run_list) - 1)
         hits = known[self.run_list[near] == codes[known]]
@@ -118,13 +131,24 @@ class ItemIndex:
         pairs = np.array(sorted(found), np.int64).reshape(-1, 2)
         return pairs[:, 0], pairs[:, 1]
 
+    def unedited(self, words: np.ndarray) -> set[int]:
+        """Ids of the items too short for an edit that occur in ``words``."""
+        found = set()
+        for size, items in self.exact.items():
+            hits = np.flatnonzero(np.isin(self.run_codes(words, size), self.exact_codes[size]))
+            for run in {tuple(words[at : at + size].tolist()) for at in hits.tolist()}:
+                found.update(items.get(run, ()))
+        return found
+
     def search(self, texts: list[str]) -> Iterator[tuple[int, int, int]]:
         """Number of the text, item id and edits for every item found."""
         held, starts, sizes, owners, offset = [], [], [], [], 0
         get = self.vocabulary.get
         for number, text in enumerate(texts):
             words = np.array([get(word, 0) for word in WORD.findall(text.lower())], np.int64)
-            if len(words) < self.run:
+            for item_id in self.unedited(words):
+                yield number, item_id, 0
+            if not self.ids or len(words) < self.run:
                 continue
             first, size = self.windows(words)
             if len(first):
@@ -166,7 +190,7 @@ def search_block(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex(shared.value)
         for batch in batches:
-            if not index.ids:
+            if not index.vocabulary:
                 return
             doc_ids = batch.column("doc_id").to_pylist()
             rows = [(doc_ids[n], item, edits) for n, item, edits in index.search(batch.column("text").to_pylist())]
@@ -180,8 +204,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id``, ``item_id``, ``edits``.
 
     Case and punctuation do not count. At most a fifth of an item's words may
-    be changed. Repeated rows give repeated results; a row without an id is
-    reported without one. Empty texts hold, and empty items match, nothing.
+    be changed, so items under five words must occur as they are. Repeated rows
+    give repeated results; a row without an id is reported without one. Empty
+    texts hold, and items without a word match, nothing.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
