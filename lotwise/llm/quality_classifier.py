@@ -2,18 +2,18 @@
 
 Each view is a logistic model over features of its own: what the text looks
 like, or where the document comes from and how long it is. In every round
-each model labels the unlabelled documents it is surest of, and the other one
-learns from them as well. Both are then calibrated on labelled documents kept
-apart, and their log odds are added up to score the whole table.
+each model scores all unlabelled documents, and the ones it is surest of teach
+the other model. Both are then calibrated on labelled documents kept apart, and
+their log odds are added up to score the whole table.
 
-Models are fitted on bounded samples (``LABELLED_ROWS``, ``POOL_ROWS``), chosen
-by a hash of the id; every document is scored.
+The models are fitted on at most ``LABELLED_ROWS`` labelled documents, chosen by
+a hash of the id, and ``LENT_ROWS`` more per view and round. Only the features
+of these leave the tasks, never their texts.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,38 +23,39 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.llm.texts import saved
 from lotwise.sources.tables import read_table
 
 LABELLED_ROWS = 6_000
-POOL_ROWS = 4_000
 ROUNDS = 3
-# Share of the pool that a view hands over in a round, and how sure it must be.
-PER_ROUND, SURE = 0.1, 0.9
+# Documents that a view labels for the other one in a round, and how sure it must be.
+LENT_ROWS, SURE = 400, 0.9
 TELLING_WORDS = 256
+TEXT_FEATURES = 259  # besides the telling words
 META_BUCKETS = 64
+VIEWS = ("text", "meta")
 KEPT_FROM = 0.5
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def telling_words(texts: list[str], good: np.ndarray) -> list[str]:
+def telling_words(labelled: DataFrame) -> list[str]:
     """Words whose share of documents differs most between good and bad ones."""
-    counts = [Counter(w for i in np.flatnonzero(good == side) for w in set(LETTERS.findall(texts[i].lower()))) for side in (0, 1)]
-    totals = [max(int((good == side).sum()), 1) for side in (0, 1)]
-
-    def gap(word: str) -> float:
-        a, b = (counts[side][word] / totals[side] for side in (0, 1))
-        both = (counts[0][word] + counts[1][word]) / sum(totals)
-        return abs(a - b) / (both * (1 - both) * (1 / totals[0] + 1 / totals[1]) + 1e-9) ** 0.5
-
-    seen = [w for w in counts[0].keys() | counts[1].keys() if counts[0][w] + counts[1][w] >= 5]
-    return sorted(seen, key=lambda w: (-gap(w), w))[:TELLING_WORDS]
+    totals = {r["good"]: r["count"] for r in labelled.groupBy("good").count().collect()}
+    bad, good = (max(totals.get(side, 0), 1) for side in (0, 1))
+    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))))
+    counts = labelled.select("good", words.alias("word")).groupBy("word")
+    sides = counts.agg(F.sum(1 - F.col("good")).alias("bad"), F.sum("good").alias("good")).where("bad + good >= 5")
+    both = (F.col("bad") + F.col("good")) / (bad + good)
+    spread = F.sqrt(both * (1 - both) * (1 / bad + 1 / good) + 1e-9)
+    gap = F.abs(F.col("bad") / bad - F.col("good") / good) / spread
+    return [r["word"] for r in sides.orderBy(gap.desc(), "word").limit(TELLING_WORDS).collect()]
 
 
 def text_features(texts: list[str], words: list[str]) -> np.ndarray:
     """Byte shares, variety of words, length, and which telling words occur."""
-    known = {word: 259 + i for i, word in enumerate(words)}
-    rows = np.zeros((len(texts), 259 + len(words)), np.float32)
+    known = {word: TEXT_FEATURES + i for i, word in enumerate(words)}
+    rows = np.zeros((len(texts), TEXT_FEATURES + len(words)), np.float32)
     for row, text in zip(rows, texts):
         data = text.encode()
         parts = text.split()
@@ -126,52 +127,110 @@ class QualityModel:
         return _share(text), _share(meta), _share(text + meta - self.prior)
 
 
-def co_train(labelled: pd.DataFrame, pool: pd.DataFrame) -> QualityModel:
-    """Fit both views; ``labelled`` has a column ``good`` of 0 and 1."""
-    held = np.arange(len(labelled)) % 4 == 3  # for calibration
-    good = labelled["good"].to_numpy(np.float32)
-    words = telling_words(labelled["text"][~held].tolist(), good[~held])
-    known = [text_features(labelled["text"].tolist(), words), meta_features(labelled)]
-    unknown = [text_features(pool["text"].tolist(), words), meta_features(pool)]
-    views = [View(), View()]
-    lent: list[dict[int, float]] = [{}, {}]  # pseudo-labels that a view has got from the other
-    for turn in range(ROUNDS + 1):
-        for view, own, more, got in zip(views, known, unknown, lent):
-            rows = list(got)
-            view.fit(np.r_[own[~held], more[rows]], np.r_[good[~held], [got[i] for i in rows]].astype(np.float32))
-        if turn == ROUNDS or not len(pool):
-            break
-        for view, more, given in zip(views, unknown, reversed(lent)):
-            share = _share(view.odds(more))
-            surest = np.argsort(-np.abs(share - 0.5), kind="stable")
-            fresh = [i for i in surest.tolist() if i not in given and max(share[i], 1 - share[i]) >= SURE]
-            given |= {i: float(share[i] > 0.5) for i in fresh[: int(PER_ROUND * len(pool))]}
-    for view, own in zip(views, known):
-        view.calibrate(own[held], good[held])
-    base = np.clip(good.mean(), 0.001, 0.999)
-    return QualityModel(words, *views, float(np.log(base / (1 - base))))
-
-
 def _rows(docs: DataFrame) -> DataFrame:
     kinds = {"doc_id": "long", "text": "string", "source": "string", "lang": "string", "n_chars": "double"}
     rows = docs.select(*(F.col(name).cast(kind) for name, kind in kinds.items()))
     return rows.fillna("", ["text", "source", "lang"])
 
 
+def _features(rows: pd.DataFrame, words: list[str]) -> dict[str, list[bytes]]:
+    views = text_features(rows["text"].tolist(), words), meta_features(rows)
+    return {name: [row.tobytes() for row in view] for name, view in zip(VIEWS, views)}
+
+
+def _matrix(rows: pd.DataFrame, view: str) -> np.ndarray:
+    return np.stack([np.frombuffer(row, np.float32) for row in rows[view]])
+
+
+def labelled_features(labelled: DataFrame, words: list[str]) -> pd.DataFrame:
+    """Features of both views and the label of each row, in a fixed order."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in frames:
+            yield rows[["doc_id", "good"]].assign(**_features(rows, words))
+
+    found = labelled.mapInPandas(run, "doc_id long, good int, text binary, meta binary").toPandas()
+    return found.sort_values(["doc_id", "text"], ignore_index=True)
+
+
+def surest(docs: DataFrame, model: QualityModel, lent: list[set[int]]) -> list[pd.DataFrame]:
+    """For each view, the documents of ``docs`` whose label it is surest of.
+
+    Copies of a text count once, and texts that the view lent before are left
+    out. Every task passes on only its own surest rows.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((model, lent))
+    order = ["sure", "version", "doc_id"]
+
+    def best(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(order, ascending=False, kind="stable")
+        return rows.drop_duplicates("version").head(LENT_ROWS)
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, lent = shared.value
+        held: list[pd.DataFrame | None] = [None, None]
+        for frame in frames:
+            for at in range(0, len(frame), 2000):
+                rows = frame[at : at + 2000].reset_index(drop=True)
+                views = text_features(rows["text"].tolist(), model.words), meta_features(rows)
+                for number, view in enumerate((model.text, model.meta)):
+                    share = _share(view.odds(views[number]))
+                    sure = np.maximum(share, 1 - share)
+                    picked = rows[["doc_id", "version"]].assign(view=number, sure=sure, good=(share > 0.5).astype(int), at=rows.index)
+                    picked = best(picked[(sure >= SURE) & ~rows["version"].isin(lent[number])])
+                    for name, features in zip(VIEWS, views):
+                        picked[name] = [features[i].tobytes() for i in picked["at"]]
+                    picked = picked.drop(columns="at")
+                    held[number] = best(pd.concat([held[number], picked])) if held[number] is not None else picked
+        yield from (rows for rows in held if rows is not None)
+
+    kinds = "doc_id long, version long, view int, sure double, good int, text binary, meta binary"
+    rows = docs.withColumn("version", F.xxhash64("text"))
+    found = saved(rows.mapInPandas(run, kinds), "surest")
+    columns = [*order, "good", *VIEWS]
+    once = found.groupBy("view", "version").agg(F.max(F.struct(*columns)).alias("best"))
+    return [
+        once.where(F.col("view") == number).select("best.*").orderBy(*(F.desc(c) for c in order)).limit(LENT_ROWS).toPandas()
+        for number in range(2)
+    ]
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on bounded samples; ``labels`` has doc_id and good (0 or 1, or null)."""
-    known = labels.where("doc_id is not null and good is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
+    """Fit both views; ``labels`` has doc_id and good (0 or 1, or null).
+
+    A document with several labels counts as good only if all of them say so.
+    Without any labelled document the model scores every one 0.5.
+    """
+    known = labels.where("doc_id is not null and good is not null").groupBy("doc_id").agg(F.min("good").cast("int").alias("good"))
     # the ids are drawn first, so only the sample's texts are moved
-    order = F.xxhash64("doc_id"), "doc_id"
-    drawn = known.orderBy(*order).limit(LABELLED_ROWS)
-    ids = docs.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct()
-    others = ids.join(known, "doc_id", "left_anti").orderBy(*order).limit(POOL_ROWS).withColumn("good", F.lit(None))
-    sample = _rows(docs).join(F.broadcast(drawn.union(others)), "doc_id").toPandas()
-    sample = sample.sort_values(["doc_id", "text"], ignore_index=True)
-    labelled = sample[sample["good"].notna()].reset_index(drop=True)
-    if labelled.empty:
-        raise ValueError("no document has a label")
-    return co_train(labelled, sample[sample["good"].isna()].reset_index(drop=True))
+    drawn = known.join(docs.select(F.col("doc_id").cast("long")), "doc_id", "left_semi")
+    drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
+    apart = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 3  # for calibration
+    sample = saved(_rows(docs).join(F.broadcast(drawn), "doc_id").withColumn("apart", apart), "labelled")
+    words = telling_words(sample.where("not apart"))
+    taught, held = (labelled_features(sample.where(side), words) for side in ("not apart", "apart"))
+    if taught.empty:
+        taught, held = held, taught
+    if taught.empty:
+        blank = View(np.zeros(TEXT_FEATURES + 1, np.float32)), View(np.zeros(META_BUCKETS + 1, np.float32))
+        return QualityModel([], *blank, 0.0)
+    good = np.r_[taught["good"], held["good"]].mean().clip(0.001, 0.999)
+    model = QualityModel(words, View(), View(), float(np.log(good / (1 - good))))
+    unlabelled = _rows(docs.join(known, docs["doc_id"] == known["doc_id"], "left_anti"))
+    lessons = [taught, taught]  # what the text view and the metadata view learn from
+    lent: list[set[int]] = [set(), set()]
+    for turn in range(ROUNDS + 1):
+        for name, view, rows in zip(VIEWS, (model.text, model.meta), lessons):
+            view.fit(_matrix(rows, name), rows["good"].to_numpy(np.float32))
+        if turn == ROUNDS:
+            break
+        found = surest(unlabelled, model, lent)
+        lent = [before | set(rows["version"].tolist()) for before, rows in zip(lent, found)]
+        lessons = [pd.concat([own, rows]) if len(rows) else own for own, rows in zip(lessons, reversed(found))]
+    if len(held):
+        for name, view in zip(VIEWS, (model.text, model.meta)):
+            view.calibrate(_matrix(held, name), held["good"].to_numpy(np.float32))
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
