@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.texts import saved
+from lotwise.llm.texts import growing, saved
 
 
 def _star(links: DataFrame, large: bool) -> DataFrame:
     """Link every node's neighbours, larger or not larger, to its least one."""
     both = links if not large else links.union(links.select("b", "a"))
     least = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-    joined = both.join(least, "a")
+    joined = both.join(growing(least), "a")
     if large:
         return joined.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
     to_least = joined.select(F.col("b").alias("a"), F.col("low").alias("b"))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm.components import components
-from lotwise.llm.texts import id_and_text, saved, small_batches
+from lotwise.llm.texts import growing, id_and_text, saved, small_batches
 from lotwise.sources.tables import read_table
 
 COORDINATES = 32
@@ -109,7 +109,7 @@ def post_coordinates(nodes: DataFrame) -> DataFrame:
     """
     values = nodes.select("node", F.posexplode("signature").alias("coordinate", "value"))
     common = values.groupBy("coordinate", "value").agg(F.count("*").alias("n")).where("n > 1")
-    held = values.join(common, ["coordinate", "value"]).groupBy("node")
+    held = values.join(growing(common), ["coordinate", "value"]).groupBy("node")
     ranked = held.agg(
         F.sum("n").alias("weight"), F.array_sort(F.collect_list(F.struct("n", "coordinate", "value"))).alias("held")
     )
@@ -124,7 +124,7 @@ def post_coordinates(nodes: DataFrame) -> DataFrame:
 def leader_pairs(postings: DataFrame) -> DataFrame:
     """Every node with the most central node of each of its postings."""
     leaders = postings.groupBy("at").agg(F.max(F.struct("weight", "node")).alias("leader"))
-    pairs = postings.join(leaders, "at").select(F.col("leader.node").alias("a"), F.col("node").alias("b"))
+    pairs = postings.join(growing(leaders), "at").select(F.col("leader.node").alias("a"), F.col("node").alias("b"))
     return pairs.where("a <> b").distinct()
 
 
@@ -136,7 +136,7 @@ def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         nodes.select(F.col("node").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("signature").alias(f"sig_{s}"))
         for s in "ab"
     ]
-    joined = pairs.join(sides[0], "a").join(sides[1], "b")
+    joined = pairs.join(growing(sides[0]), "a").join(growing(sides[1]), "b")
     return joined.where((100 * small >= PERCENT * large) & (same >= LEAST_MATCHES)).select("a", "b")
 
 
@@ -145,13 +145,14 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     sides = [sets.select(F.col("node").alias(s), F.col("shingles").alias(f"set_{s}")) for s in "ab"]
     both = F.size(F.array_intersect("set_a", "set_b"))
     either = F.size("set_a") + F.size("set_b") - both
-    return pairs.join(sides[0], "a").join(sides[1], "b").where(100 * both >= PERCENT * either).select("a", "b")
+    joined = pairs.join(growing(sides[0]), "a").join(growing(sides[1]), "b")
+    return joined.where(100 * both >= PERCENT * either).select("a", "b")
 
 
 def _apart(postings: DataFrame) -> DataFrame:
     """Postings under keys where nodes of different components still meet."""
     mixed = postings.groupBy("at").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return postings.join(mixed.where("low < high").select("at"), "at")
+    return postings.join(growing(mixed.where("low < high").select("at")), "at")
 
 
 def remaining_pairs(postings: DataFrame, sets: DataFrame) -> DataFrame:
@@ -163,12 +164,12 @@ def remaining_pairs(postings: DataFrame, sets: DataFrame) -> DataFrame:
     of loosely alike texts form few pairs, and no link is lost.
     """
     open_nodes = _apart(postings).select("node", "component").distinct()
-    entries = sets.join(open_nodes, "node").select(
+    entries = sets.join(growing(open_nodes), "node").select(
         "node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("at")
     )
     common = entries.groupBy("at").agg(F.count("*").alias("often")).where("often > 1")
     held = F.array_sort(F.collect_list(F.struct("often", "at")))
-    ranked = entries.join(common, "at").groupBy("node", "component", "n").agg(held.alias("held"))
+    ranked = entries.join(growing(common), "at").groupBy("node", "component", "n").agg(held.alias("held"))
     prefix = (
         ranked.select("node", "component", "n", F.size("held").alias("size"), F.posexplode("held").alias("before", "at"))
         .withColumn("left", F.col("size") - F.col("before"))
@@ -179,7 +180,7 @@ def remaining_pairs(postings: DataFrame, sets: DataFrame) -> DataFrame:
     a, b = prefix.alias("a"), prefix.alias("b")
     enough = (100 + PERCENT) * F.least("a.left", "b.left") >= PERCENT * (F.col("a.n") + F.col("b.n"))
     met = (F.col("a.at") == F.col("b.at")) & (F.col("a.component") < F.col("b.component")) & enough
-    return a.join(b, met).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    return a.join(growing(b), met).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def link_groups(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -201,17 +202,16 @@ def link_groups(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     )
     postings = saved(post_coordinates(nodes), "postings")
     posted = postings.select(F.col("node").alias("doc_id")).distinct()
-    # both sides grow with the input, so the join is one that does too
-    copied = docs.join(posted.hint("merge"), "doc_id", "left_semi")
+    copied = docs.join(growing(posted), "doc_id", "left_semi")
     sets = saved(full_sets(copied, width), "sets")
     links = saved(confirmed(likely(leader_pairs(postings), nodes), sets), "leader-links")
     joined = components(links)
-    apart = postings.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = postings.join(growing(joined), "node", "left").withColumn("component", F.coalesce("component", "node"))
     more = confirmed(remaining_pairs(saved(apart, "apart"), sets), sets)
     groups = components(links.union(more))
-    classes = nodes.join(groups, "node", "left").select("content", F.coalesce("component", "node").alias("component"))
+    classes = nodes.join(growing(groups), "node", "left").select("content", F.coalesce("component", "node").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return sketches.join(classes, "content", "left").select(
+    return sketches.join(growing(classes), "content", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),

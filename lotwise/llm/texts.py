@@ -51,6 +51,16 @@ def small_batches(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> I
             start, reached = stop, int(ends[stop - 1])
 
 
+def growing(df: DataFrame) -> DataFrame:
+    """``df``, to be joined as a table that grows with the input.
+
+    Such a join sorts both sides. Spark would else judge by an estimate whether to
+    copy one to every task by way of the driver, and for lists and texts that
+    estimate is far too low.
+    """
+    return df.hint("merge")
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a table in the shared folder.
 
