@@ -12,7 +12,7 @@ from lotwise.llm.decontamination import find_items
 from lotwise.llm.line_chunks import cut_repeats, text_version
 from lotwise.llm.near_duplicates import link_groups
 from lotwise.llm.quality_bands import judge_quality
-from lotwise.llm.texts import saved
+from lotwise.llm.texts import growing, saved
 from lotwise.sources.tables import read_table
 
 # Near-duplicates here share four fifths of their five-word shingles.
@@ -21,7 +21,8 @@ SHINGLE_WORDS = 5
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the listed ids; rows that have no id stay."""
-    return docs.join(ids.where("doc_id is not null").distinct(), "doc_id", "left_anti").select(docs.columns)
+    listed = ids.where("doc_id is not null").distinct()
+    return docs.join(growing(listed), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,7 +40,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     # columns are named by their table, as the documents may have any others
     same = (docs["doc_id"] == texts["cut_id"]) & (text_version(docs["text"]) == texts["version"])
     new = texts["cut_text"]
-    joined = docs.join(texts, same, "left").where(new.isNull() | (new != ""))
+    joined = docs.join(growing(texts), same, "left").where(new.isNull() | (new != ""))
     size = F.when(new.isNotNull(), F.length(new)).otherwise(docs["n_chars"])
     changed = {
         "text": F.coalesce(new, docs["text"]).alias("text"),
