@@ -1,8 +1,8 @@
 """Exact medians of groups of any size.
 
-Equal values are counted first. The groups' counts are then added up over value
-ranges, which are the same for all groups; only the range that holds a group's
-middle is looked at value by value. So no group is collected or sorted whole.
+Values are first counted by ranges, which are the same for all groups. Only the
+range that holds a group's middle is then looked at value by value. So no group is
+collected or sorted whole.
 """
 
 from __future__ import annotations
@@ -19,22 +19,20 @@ def exact_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
 
     ``value`` is a double; null and NaN don't count, and a null key is a key.
     """
-    known = rows.where(F.col(value).isNotNull() & ~F.isnan(value))
-    counts = known.groupBy(*keys, F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    known = rows.where(F.col(value).isNotNull() & ~F.isnan(value)).withColumnRenamed(value, "_value")
     # the keys are replaced by one that is never null, so that ranges join to values
-    counts = counts.select(
+    known = known.select(
         *keys,
         F.struct(*keys).alias("_group"),
         F.when(F.col("_value") < 0, -F.floor(F.log2(1 - F.col("_value")) * RANGES))
         .otherwise(F.floor(F.log2(1 + F.col("_value")) * RANGES))
         .alias("_range"),
         "_value",
-        "_n",
     )
     group = Window.partitionBy("_group")
     before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     low, high = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
-    ranges = counts.groupBy("_group", "_range").agg(F.sum("_n").alias("_size")).select(
+    ranges = known.groupBy("_group", "_range").agg(F.count(F.lit(1)).alias("_size")).select(
         "_group",
         "_range",
         "_size",
@@ -43,7 +41,10 @@ def exact_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     )
     middle = ranges.where((F.col("_before") < high) & (F.col("_before") + F.col("_size") >= low)).drop("_size")
     upto = Window.partitionBy("_group", "_range").orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
-    placed = counts.join(middle, ["_group", "_range"]).withColumn("_last", F.col("_before") + F.sum("_n").over(upto))
+    # One or two ranges a group are looked up, so the other values are never sorted or held.
+    near = known.join(middle.hint("shuffle_hash"), ["_group", "_range"])
+    counts = near.groupBy(*keys, "_group", "_range", "_before", "n", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    placed = counts.withColumn("_last", F.col("_before") + F.sum("_n").over(upto))
     held = placed.where((F.col("_last") >= low) & (F.col("_last") - F.col("_n") < high))
     # one or two values are left in each group
     median = (F.min("_value") + F.max("_value")) / 2

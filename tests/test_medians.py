@@ -26,6 +26,13 @@ def test_medians_of_any_group(spark):
     assert len(got) == len(groups)
 
 
+def test_medians_look_up_the_middle_without_sorting_all_values(spark, capsys):
+    rows = spark.createDataFrame([("a", 1.0), ("a", 2.0)], "key string, value double")
+    exact_medians(rows, ["key"], "value").explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_price_trend_leaves_gaps_null(spark):
     rows = [
         (1, "2026-03-31 23:59:59", "A", "b", "100", "2000"),
