@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -141,13 +140,13 @@ class ByteBpe:
             found.append(ids)
         return found
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, four bytes an id. Pre-tokens that are tokens need no merging."""
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of each text. Pre-tokens that are tokens need no merging."""
         cut = [[piece.encode() for piece in self.split.findall(text)] for text in texts]
         ids = {piece: [self.ranks[piece]] if piece in self.ranks else None for pieces in cut for piece in pieces}
         new = [piece for piece, known in ids.items() if known is None]
         ids.update(zip(new, self.merge(new)))
-        return [array("I", chain.from_iterable(map(ids.__getitem__, pieces))).tobytes() for pieces in cut]
+        return [ids[pieces[0]] if len(pieces) == 1 else [*chain.from_iterable(map(ids.__getitem__, pieces))] for pieces in cut]
 
 
 def read_ranks(path: str) -> bytes:
@@ -163,8 +162,7 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
 @lru_cache(maxsize=1)
 def text_encoder(data: bytes) -> TextEncoder:
     """One encoder for all tasks of a worker process."""
-    encode = ByteBpe(parse_ranks(data)).encode
-    return TextEncoder(lambda text: encode([text])[0], encode)
+    return TextEncoder(ByteBpe(parse_ranks(data)).encode)
 
 
 @lru_cache(maxsize=1)
@@ -177,9 +175,10 @@ def token_table(data: bytes) -> pa.Array:
 def encoded(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
     encoder = text_encoder(ranks)
     for batch in small_batches(batches):
-        ids = list(encoder.ids(batch.column("text").to_pylist()))
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        _, ends, ids = encoder.ids(batch.column("text")).buffers()
+        ends = np.frombuffer(ends, np.int64)[: batch.num_rows + 1]
+        ids = np.frombuffer(ids or b"", "<i4")[: ends[-1] // 4]
+        lists = pa.ListArray.from_arrays(pa.array(ends // 4, pa.int32()), pa.array(ids))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
 
 

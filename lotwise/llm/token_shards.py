@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lotwise.llm.pretokens import TextEncoder
-from lotwise.llm.texts import id_and_text
+from lotwise.llm.texts import id_and_text, small_batches
 from lotwise.llm.wavelet import all_tokens, build_planes
 from lotwise.session import new_output_folder
 from lotwise.sources.tables import read_table
@@ -43,26 +43,12 @@ def text_encoder(definition: str) -> TextEncoder:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
 
-        # a byte-level vocabulary writes each byte of a token as one character
-        sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
-        for token, number in tokenizer.get_vocab().items():
-            sizes[number] = len(token)
-
-        def ids(text: str) -> np.ndarray:
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-        def piece_ids(pieces: list[str]) -> list[bytes]:
-            """Encode many pieces as one text, and part the ids where pieces end."""
-            joined = ["".join(pieces[at : at + 200]) for at in range(0, len(pieces), 200)]
-            encoded = tokenizer.encode_batch_fast(joined, add_special_tokens=False)
-            found = np.array([number for text in encoded for number in text.ids], "<u4")
-            ends = np.cumsum([len(piece.encode()) for piece in pieces])
-            cuts = [0, *(np.searchsorted(np.cumsum(sizes[found]), ends) + 1).tolist()]
-            data = found.tobytes()
-            return [data[4 * a : 4 * b] for a, b in zip(cuts, cuts[1:])]
+        def encode(pieces: list[str]) -> list[list[int]]:
+            lots = (pieces[at : at + 10_000] for at in range(0, len(pieces), 10_000))
+            return [piece.ids for lot in lots for piece in tokenizer.encode_batch_fast(lot, add_special_tokens=False)]
 
         _ENCODERS.clear()
-        _ENCODERS[definition] = TextEncoder(lambda text: ids(text).tobytes(), piece_ids)
+        _ENCODERS[definition] = TextEncoder(encode)
     return _ENCODERS[definition]
 
 
@@ -92,8 +78,8 @@ def write_shards(docs: DataFrame, definition: str, path: str, end_id: int = END_
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, types)], names)
 
         held = 0
-        for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.ids(batch.column("text").to_pylist())):
+        for batch in small_batches(batches):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.ids(batch.column("text")).to_pylist()):
                 doc_ids.append(doc_id)
                 texts.append(ids + end)
                 held += len(texts[-1]) // 4
