@@ -30,6 +30,8 @@ from lotwise.sources.tables import read_table
 
 # How the rank files' vocabularies split a text into pre-tokens.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Merging takes about 100 bytes of memory for each byte.
+MERGED_BYTES = 300_000
 DECODED_COLUMNS = "doc_id long, ids array<int>, decoded binary"
 
 
@@ -140,12 +142,23 @@ class ByteBpe:
             found.append(ids)
         return found
 
+    def merge_lots(self, pieces: list[bytes]) -> Iterator[list[int]]:
+        """``merge`` for so many pieces at a time that its lists stay small."""
+        lot, size = [], 0
+        for piece in pieces:
+            lot.append(piece)
+            size += len(piece)
+            if size >= MERGED_BYTES:
+                yield from self.merge(lot)
+                lot, size = [], 0
+        yield from self.merge(lot)
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of each text. Pre-tokens that are tokens need no merging."""
         cut = [[piece.encode() for piece in self.split.findall(text)] for text in texts]
         ids = {piece: [self.ranks[piece]] if piece in self.ranks else None for pieces in cut for piece in pieces}
         new = [piece for piece, known in ids.items() if known is None]
-        ids.update(zip(new, self.merge(new)))
+        ids.update(zip(new, self.merge_lots(new)))
         return [ids[pieces[0]] if len(pieces) == 1 else [*chain.from_iterable(map(ids.__getitem__, pieces))] for pieces in cut]
 
 
