@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm.texts import saved
+from lotwise.llm.texts import growing, saved
 from lotwise.sources.tables import read_table
 
 LABELLED_ROWS = 6_000
@@ -153,46 +153,59 @@ def labelled_features(labelled: DataFrame, words: list[str]) -> pd.DataFrame:
     return found.sort_values(["doc_id", "text"], ignore_index=True)
 
 
-def surest(docs: DataFrame, model: QualityModel, lent: list[set[int]]) -> list[pd.DataFrame]:
+def surest(docs: DataFrame, model: QualityModel, lent: list[set[int]], labelled: DataFrame | None = None) -> list[pd.DataFrame]:
     """For each view, the documents of ``docs`` whose label it is surest of.
 
-    Copies of a text count once, and texts that the view lent before are left
-    out. Every task passes on only its own surest rows.
+    Copies of a text count once. Texts that the view lent before are left out,
+    and so are documents whose id is in ``labelled``. Texts stay where they are
+    read: joins and groups get a few numbers for each document.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model, lent))
-    order = ["sure", "version", "doc_id"]
-
-    def best(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(order, ascending=False, kind="stable")
-        return rows.drop_duplicates("version").head(LENT_ROWS)
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast((model, lent))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, lent = shared.value
-        held: list[pd.DataFrame | None] = [None, None]
         for frame in frames:
             for at in range(0, len(frame), 2000):
-                rows = frame[at : at + 2000].reset_index(drop=True)
+                rows = frame[at : at + 2000]
                 views = text_features(rows["text"].tolist(), model.words), meta_features(rows)
+                meta = [row.tobytes() for row in np.packbits(views[1] > 0, axis=1)]
                 for number, view in enumerate((model.text, model.meta)):
                     share = _share(view.odds(views[number]))
                     sure = np.maximum(share, 1 - share)
-                    picked = rows[["doc_id", "version"]].assign(view=number, sure=sure, good=(share > 0.5).astype(int), at=rows.index)
-                    picked = best(picked[(sure >= SURE) & ~rows["version"].isin(lent[number])])
-                    for name, features in zip(VIEWS, views):
-                        picked[name] = [features[i].tobytes() for i in picked["at"]]
-                    picked = picked.drop(columns="at")
-                    held[number] = best(pd.concat([held[number], picked])) if held[number] is not None else picked
-        yield from (rows for rows in held if rows is not None)
-
-    kinds = "doc_id long, version long, view int, sure double, good int, text binary, meta binary"
-    rows = docs.withColumn("version", F.xxhash64("text"))
-    found = saved(rows.mapInPandas(run, kinds), "surest")
-    columns = [*order, "good", *VIEWS]
-    once = found.groupBy("view", "version").agg(F.max(F.struct(*columns)).alias("best"))
-    return [
+                    scored = rows[["doc_id", "version"]].assign(view=number, sure=sure, good=(share > 0.5).astype(int), meta=meta)
+                    yield scored[(sure >= SURE) & ~rows["version"].isin(lent[number])]
+
+    versions = docs.withColumn("version", F.xxhash64("text"))
+    # as text, since pandas would round large ids next to a missing one
+    rows = versions.withColumn("doc_id", F.col("doc_id").cast("string"))
+    found = rows.mapInPandas(run, "doc_id string, version long, view int, sure double, good int, meta binary")
+    found = found.withColumn("doc_id", F.col("doc_id").cast("long"))
+    if labelled is not None:
+        found = found.join(growing(labelled), "doc_id", "left_anti")
+    order = ["sure", "version", "doc_id"]
+    once = saved(found.groupBy("view", "version").agg(F.max(F.struct(*order, "good", "meta")).alias("best")), "surest")
+    picked = [
         once.where(F.col("view") == number).select("best.*").orderBy(*(F.desc(c) for c in order)).limit(LENT_ROWS).toPandas()
         for number in range(2)
     ]
+    wanted = spark.createDataFrame([(v,) for v in set().union(*(rows["version"].tolist() for rows in picked))], "version long")
+    texts = versions.select("version", "text").join(F.broadcast(wanted), "version").dropDuplicates(["version"])
+    features = lesson_texts(texts, model.words)
+    for rows in picked:
+        rows["text"] = rows["version"].map(features)
+        rows["meta"] = [np.unpackbits(np.frombuffer(row, np.uint8)).astype(np.float32).tobytes() for row in rows["meta"]]
+    return picked
+
+
+def lesson_texts(texts: DataFrame, words: list[str]) -> dict[int, bytes]:
+    """Features of some texts by their ``version``."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in frames:
+            yield rows[["version"]].assign(text=[row.tobytes() for row in text_features(rows["text"].tolist(), words)])
+
+    return {r["version"]: bytes(r["text"]) for r in texts.mapInPandas(run, "version long, text binary").collect()}
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
@@ -201,9 +214,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     A document with several labels counts as good only if all of them say so.
     Without any labelled document the model scores every one 0.5.
     """
-    known = labels.where("doc_id is not null and good is not null").groupBy("doc_id").agg(F.min("good").cast("int").alias("good"))
+    known = labels.where("doc_id is not null and good is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    known = saved(known.agg(F.min("good").cast("int").alias("good")), "labels")
     # the ids are drawn first, so only the sample's texts are moved
-    drawn = known.join(docs.select(F.col("doc_id").cast("long")), "doc_id", "left_semi")
+    drawn = known.join(growing(docs.select(F.col("doc_id").cast("long"))), "doc_id", "left_semi")
     drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
     apart = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 3  # for calibration
     sample = saved(_rows(docs).join(F.broadcast(drawn), "doc_id").withColumn("apart", apart), "labelled")
@@ -216,7 +230,6 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
         return QualityModel([], *blank, 0.0)
     good = np.r_[taught["good"], held["good"]].mean().clip(0.001, 0.999)
     model = QualityModel(words, View(), View(), float(np.log(good / (1 - good))))
-    unlabelled = _rows(docs.join(known, docs["doc_id"] == known["doc_id"], "left_anti"))
     lessons = [taught, taught]  # what the text view and the metadata view learn from
     lent: list[set[int]] = [set(), set()]
     for turn in range(ROUNDS + 1):
@@ -224,7 +237,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
             view.fit(_matrix(rows, name), rows["good"].to_numpy(np.float32))
         if turn == ROUNDS:
             break
-        found = surest(unlabelled, model, lent)
+        found = surest(_rows(docs), model, lent, known.select("doc_id"))
         lent = [before | set(rows["version"].tolist()) for before, rows in zip(lent, found)]
         lessons = [pd.concat([own, rows]) if len(rows) else own for own, rows in zip(lessons, reversed(found))]
     if len(held):
