@@ -17,8 +17,6 @@ import pyarrow.compute as pc
 
 # Pieces that a worker process remembers with their ids, in about 20 MB.
 KNOWN_PIECES = 500_000
-# Two lots of so many pieces take about 100 MB in each worker process.
-RECENT_PIECES = 400_000
 
 _ASCII = [chr(code) for code in range(128)]
 BLANK, ALNUM, OTHER = np.zeros((3, 256), bool)
@@ -110,27 +108,3 @@ class TextEncoder:
         found = self.found.take(pa.array(places[coded.indices.to_numpy()]))
         ends = np.frombuffer(found.buffers()[1], np.int64)[: len(found) + 1][starts]
         return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), found.buffers()[2]])
-
-
-class PieceIds:
-    """Ids of pieces, as bytes, each encoded once and remembered while in use.
-
-    When there are too many, the pieces so far become the older lot. Those that
-    come up again are taken over from it; the others go with the next lot.
-    """
-
-    def __init__(self, encode: Callable[[list], list[bytes]]):
-        self.encode = encode
-        self.recent: dict = {}
-        self.older: dict = {}
-
-    def of(self, pieces: set) -> dict:
-        """A table that holds at least these pieces."""
-        if len(self.recent) > RECENT_PIECES:
-            self.older, self.recent = self.recent, {}
-        missing = pieces.difference(self.recent)
-        again = missing.intersection(self.older)
-        self.recent.update((piece, self.older[piece]) for piece in again)
-        new = list(missing - again)
-        self.recent.update(zip(new, self.encode(new)))
-        return self.recent

@@ -16,6 +16,7 @@ place in the plan they take.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections import Counter
@@ -23,20 +24,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lotwise.llm.pretokens import PieceIds
+from lotwise.llm.pretokens import TextEncoder
 from lotwise.llm.texts import id_and_text, saved, small_batches
 from lotwise.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
+LINE_WORDS = 50  # new words that are encoded together
 PIECE_COLUMNS = "doc_id long, piece int, start long, length int, ids_crc32 long, ids binary, part int, nth long"
 
-_WORD_IDS: dict[str, PieceIds] = {}
+_ENCODERS: dict[str, TextEncoder] = {}
 
 
 # ------------------------------------------------------------------ the plan
@@ -122,32 +125,49 @@ def places(counts: dict[int, int], capacity: int) -> np.ndarray:
 # ----------------------------------------------------------------- the pieces
 
 
-def word_ids(definition: str) -> PieceIds:
-    """Ids of words in lower-case ASCII; one table for all tasks of a worker process."""
-    if definition not in _WORD_IDS:
+def text_encoder(definition: str) -> TextEncoder:
+    """One encoder for all tasks of a worker process."""
+    if definition not in _ENCODERS:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
 
-        def encode(words: list[bytes]) -> list[bytes]:
-            texts = [word.decode() for word in words]
-            parts = (tokenizer.encode_batch_fast(texts[at : at + 10_000], add_special_tokens=False) for at in range(0, len(texts), 10_000))
-            return [np.array(word.ids, "<u4").tobytes() for part in parts for word in part]
-
-        _WORD_IDS.clear()
-        _WORD_IDS[definition] = PieceIds(encode)
-    return _WORD_IDS[definition]
-
-
-def text_ids(texts: list[str], table: PieceIds) -> Iterator[bytes]:
+        vocabulary, suffix = tokenizer.get_vocab(), json.loads(definition)["model"].get("end_of_word_suffix")
+        last = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that end a word
+        last[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+        def ids_of(texts: list[str]) -> Iterator[list[int]]:
+            lots = (texts[at : at + 1000] for at in range(0, len(texts), 1000))
+            return (text.ids for lot in lots for text in tokenizer.encode_batch_fast(lot, add_special_tokens=False))
+
+        def encode(pieces: list[str]) -> list[list[int]]:
+            """Ids of each piece. Words share a line, as a call for each would take longer than its merges."""
+            found: dict[str, list[int]] = {}
+            words = [piece for piece in pieces if piece.lstrip(" ").isalpha()]
+            lines = [words[at : at + LINE_WORDS] for at in range(0, len(words), LINE_WORDS)]
+            for line, ids in zip(lines, ids_of([" ".join(line) for line in lines])):
+                ends = (np.flatnonzero(last[ids]) + 1).tolist()
+                if len(ends) == len(line):  # else some letter is no part of a word here
+                    found.update((word, ids[start:end]) for word, start, end in zip(line, [0, *ends], ends))
+            rest = [piece for piece in pieces if piece not in found]
+            found.update(zip(rest, ids_of(rest)))
+            return [found[piece] for piece in pieces]
+
+        _ENCODERS.clear()
+        _ENCODERS[definition] = TextEncoder(encode)
+    return _ENCODERS[definition]
+
+
+def text_ids(texts: pa.Array, encoder: TextEncoder) -> list[bytes]:
     """Ids of each text under a vocabulary without case and white space.
 
-    No token reaches over white space, so each word is encoded alone.
+    Words that differ in case, or in the line they stand on, are then one piece.
+    A capital with a combining mark has to be composed first, so texts that have
+    one keep their case.
     """
-    cut = [text.encode().lower().replace(b"\n", b" ").split(b" ") for text in texts]
-    known = table.of(set().union(*cut))
-    for words in cut:
-        yield b"".join(map(known.__getitem__, words))
+    composed = pc.match_substring_regex(texts, r"[A-Z]\p{M}")
+    texts = pc.if_else(composed, texts, pc.ascii_lower(texts))
+    return encoder.ids(pc.replace_substring(texts, "\n", " ")).to_pylist()
 
 
 def cut_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) -> DataFrame:
@@ -156,10 +176,10 @@ def cut_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) ->
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, part, seen = word_ids(shared.value), TaskContext.get().partitionId(), Counter()
+        encoder, part, seen = text_encoder(shared.value), TaskContext.get().partitionId(), Counter()
         for batch in small_batches(batches):
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_ids(batch.column("text").to_pylist(), table)):
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_ids(batch.column("text"), encoder)):
                 text += end
                 for piece, start in enumerate(range(0, len(text) // 4, capacity)):
                     length = min(capacity, len(text) // 4 - start)

@@ -8,10 +8,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from lotwise.llm import sequence_packing
+from lotwise.llm.pretokens import TextEncoder
 from lotwise.llm.sequence_packing import END_ID, pack_documents, plan_patterns, sequences
 
 with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
@@ -48,6 +50,20 @@ def test_sequences_hold_all_documents(spark, odd_docs, capacity):
     assert max(filled.values()) <= capacity and sorted(filled) == list(range(len(filled)))
 
 
+def test_words_have_the_ids_that_they_have_in_their_text(spark):
+    words = [f"{a}{b}{c}" for a in "abcdef" for b in "aeiouéß" for c in ("nder", "T̈", "H̱e", "İ", "क़", "ΑΣ", "한")]
+    texts = [" ".join(words), "İ̸ T̈", "plain Words", ""]
+    packed = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), DEFINITION)
+    found = {row["doc_id"]: np.frombuffer(row["ids"], "<u4").tolist() for row in packed.collect()}
+    assert found == {number: ids_of(text) for number, text in enumerate(texts)}
+
+
+def test_a_word_is_encoded_once_whatever_its_case_and_punctuation():
+    encoder = TextEncoder(sequence_packing.text_encoder(DEFINITION).encode)
+    sequence_packing.text_ids(pa.array(["A blue car, (a BLUE car)\nBlue car."]), encoder)
+    assert {piece.strip() for piece in encoder.pieces.to_pylist()} == {"a", "blue", "car", ",", "(", ")", "."}
+
+
 def fewest(lengths, capacity):
     """Fewest sequences, by trying every way to place each piece."""
     best = len(lengths)
